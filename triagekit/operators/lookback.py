@@ -49,12 +49,14 @@ def _prefix(keys: Sequence[str]) -> str:
 
 
 def key_time_aggregates(rows: DataFrame, keys: Sequence[str], with_sum: bool, with_first: bool) -> DataFrame:
-    """One row per (key, time): row count, amount sum and first (id, row id)."""
+    """One row per (key, time): row count, amount sum and the first row in
+    (event id, label, row id) order."""
     aggs = [F.count(F.lit(1)).alias("n")]
     if with_sum:
         aggs.append(F.sum("amount").alias("s"))
     if with_first:
-        aggs.append(F.min(F.struct(F.col("event_id"), F.col(ROW_ID))).alias("first"))
+        order = [F.col("event_id")] + ([F.col("label")] if "label" in rows.columns else []) + [F.col(ROW_ID)]
+        aggs.append(F.min(F.struct(*order)).alias("first"))
     return rows.groupBy(*keys, TIME_US).agg(*aggs)
 
 
