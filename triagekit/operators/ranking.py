@@ -84,6 +84,24 @@ def strict_topk_rows(
     return out.drop("copies", "before", "__copy").select(*sel.columns, "rank", "flag")
 
 
+def strict_topk_head(
+    sel: DataFrame,
+    score_col: str,
+    k: int,
+    tie_cols: Sequence[str] = DEFAULT_TIES,
+    window_row_limit: int = WINDOW_ROW_LIMIT,
+) -> DataFrame:
+    """Only the first k rows in rank order, with ``rank`` 1 .. k.
+
+    Distinct rows ranked entirely after the cut are dropped before their copies
+    are expanded, so only about k rows are produced.
+    """
+    hist = ranked_histogram(sel, score_col, tie_cols, window_row_limit).where(F.col("before") < F.lit(int(k)))
+    rows = expand_counts(hist, "copies", "__copy")
+    rank = (F.col("before") + F.col("__copy") + 1).cast("long")
+    return rows.withColumn("rank", rank).where(F.col("rank") <= F.lit(int(k))).select(*sel.columns, "rank")
+
+
 def _flagged_copies(k: int) -> Column:
     return F.least(F.greatest(F.lit(int(k)) - F.col("before"), F.lit(0)), F.col("copies"))
 
