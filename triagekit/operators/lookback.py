@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from triagekit.functions.calendar import time_micros
 
 HOUR_US = 3_600_000_000
+# Amounts are summed in this decimal type and reported as doubles.
+SUM_TYPE = "decimal(38,12)"
 ROW_ID = "__rid"
 TIME_US = "__us"
 
@@ -53,7 +55,8 @@ def key_time_aggregates(rows: DataFrame, keys: Sequence[str], with_sum: bool, wi
     (event id, label, row id) order."""
     aggs = [F.count(F.lit(1)).alias("n")]
     if with_sum:
-        aggs.append(F.sum("amount").alias("s"))
+        # Decimal sums are exact, so totals do not depend on partitioning or order.
+        aggs.append(F.sum(F.col("amount").cast(SUM_TYPE)).alias("s"))
     if with_first:
         order = [F.col("event_id")] + ([F.col("label")] if "label" in rows.columns else []) + [F.col(ROW_ID)]
         aggs.append(F.min(F.struct(*order)).alias("first"))
@@ -82,8 +85,8 @@ def lookback_columns(
         w = Window.partitionBy(*keys).orderBy(us).rangeBetween(-h * HOUR_US, -1)
         out = out.withColumn(
             f"{prefix}_amt_sum_{h}h",
-            F.when(is_null_time, F.coalesce(F.col("s"), F.lit(0.0))).otherwise(
-                F.coalesce(F.sum("s").over(w), F.lit(0.0))
+            F.when(is_null_time, F.coalesce(F.col("s").cast("double"), F.lit(0.0))).otherwise(
+                F.coalesce(F.sum("s").over(w).cast("double"), F.lit(0.0))
             ),
         )
     if with_gap:
