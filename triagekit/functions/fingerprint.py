@@ -38,8 +38,10 @@ def double_text(c: Column) -> Column:
     mid = _trim_zeros(c.try_cast("decimal(38,18)").cast("string"))
     small = _trim_zeros(c.try_cast("decimal(38,37)").cast("string"))
     a = F.abs(c)
+    # Spark prints plain digits for 1e-3 <= |v| < 1e7 (and zero, NaN, infinities).
+    plain = ((a >= F.lit(1e-3)) & (a < F.lit(1e7))) | (a == 0) | F.isnan(c) | (a == float("inf"))
     return (
-        F.when(F.instr(s, "E") == 0, s)
+        F.when(plain, s)
         .when(a >= F.lit(1e20), big)
         .when(a >= F.lit(1.0), mid)
         .otherwise(small)

@@ -117,18 +117,23 @@ FROM ({CANONICAL_EVENTS_SQL}) ev
 """
 
 RESOLVE_HEADERS_SQL = """
-SELECT * FROM (VALUES
-  ('transfers', 'step', 'step'), ('transfers', 'type', 'type'), ('transfers', 'amount', 'amount'),
-  ('transfers', 'name_orig', 'nameOrig'), ('transfers', 'oldbalance_orig', 'oldbalanceOrg'),
-  ('transfers', 'newbalance_orig', 'newbalanceOrig'), ('transfers', 'name_dest', 'nameDest'),
-  ('transfers', 'oldbalance_dest', 'oldbalanceDest'), ('transfers', 'newbalance_dest', 'newbalanceDest'),
-  ('transfers', 'is_fraud', 'isFraud'), ('transfers', 'is_flagged_fraud', 'isFlaggedFraud'),
-  ('transfers_legacy', 'step', 'step'), ('transfers_legacy', 'type', 'type'), ('transfers_legacy', 'amount', 'amount'),
-  ('transfers_legacy', 'name_orig', 'name_orig'), ('transfers_legacy', 'oldbalance_orig', 'oldbalance_org'),
-  ('transfers_legacy', 'newbalance_orig', 'newbalance_org'), ('transfers_legacy', 'name_dest', 'name_dest'),
-  ('transfers_legacy', 'oldbalance_dest', 'oldbalance_dest'), ('transfers_legacy', 'newbalance_dest', 'newbalance_dest'),
-  ('transfers_legacy', 'is_fraud', 'is_fraud'), ('transfers_legacy', 'is_flagged_fraud', 'is_flagged_fraud')
-) t(table_name, field, source_column)
+WITH aliases(field, alias, pos) AS (VALUES
+  ('step', 'step', 1), ('type', 'type', 1), ('amount', 'amount', 1),
+  ('name_orig', 'nameOrig', 1), ('name_orig', 'name_orig', 2),
+  ('oldbalance_orig', 'oldbalanceOrg', 1), ('oldbalance_orig', 'oldbalanceOrig', 2),
+  ('oldbalance_orig', 'oldbalance_org', 3), ('oldbalance_orig', 'oldbalance_orig', 4),
+  ('newbalance_orig', 'newbalanceOrig', 1), ('newbalance_orig', 'newbalance_org', 2), ('newbalance_orig', 'newbalance_orig', 3),
+  ('name_dest', 'nameDest', 1), ('name_dest', 'name_dest', 2),
+  ('oldbalance_dest', 'oldbalanceDest', 1), ('oldbalance_dest', 'oldbalance_dest', 2),
+  ('newbalance_dest', 'newbalanceDest', 1), ('newbalance_dest', 'newbalance_dest', 2),
+  ('is_fraud', 'isFraud', 1), ('is_fraud', 'is_fraud', 2),
+  ('is_flagged_fraud', 'isFlaggedFraud', 1), ('is_flagged_fraud', 'is_flagged_fraud', 2)),
+cols AS (SELECT table_name, column_name FROM information_schema.columns
+         WHERE table_name IN ('transfers', 'transfers_legacy')),
+m AS (SELECT c.table_name, a.field, c.column_name AS source_column,
+             row_number() OVER (PARTITION BY c.table_name, a.field ORDER BY a.pos) AS rn
+      FROM aliases a JOIN cols c ON lower(a.alias) = lower(c.column_name))
+SELECT table_name, field, source_column FROM m WHERE rn = 1
 """
 
 

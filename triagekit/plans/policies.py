@@ -34,6 +34,7 @@ from triagekit.operators.ranking import (
     ties_topk_counts,
 )
 from triagekit.plans.common import rows_frame
+from triagekit.session import output_path
 from triagekit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -441,15 +442,17 @@ def scored_pair(preds: DataFrame, model: str, score_col: str, pi_train: float |
 def evaluate_policy(spark: SparkSession, data_dir: str, model: str = "logit", score_col: str = "p_cal",
                     policy: str = "topk_strict", k_frac: float = 0.01, cost_fp: float = 1.0, cost_fn: float = 20.0,
                     pi_train: float | None = None, pi_deploy: float | None = None,
-                    outputs: str | None = None) -> DataFrame:
+                    outputs: str | None = "workspace") -> DataFrame:
     """One policy on one model's test scores: counts, cost, savings, ranking quality.
 
-    With ``outputs`` (a folder) it also writes the valid cost curve, the
-    precision-recall and calibration curve data, the score distribution and the
-    metrics at the report budgets.
+    It also writes the valid cost curve, the precision-recall and calibration
+    curve data, the score distribution and the metrics at the report budgets
+    to ``outputs`` (by default a folder of the workspace; None skips them).
     """
     from triagekit.plans import quality
 
+    if outputs == "workspace":
+        outputs = output_path(spark, data_dir, "evaluation", f"{model}-{score_col}-{policy}")
     preds = predictions(spark, data_dir)
     sv, st = scored_pair(preds, model, score_col, pi_train, pi_deploy)
     row = evaluate_selection(spark, sv, st, policy, k_frac, cost_fp, cost_fn)
@@ -754,3 +757,39 @@ SELECT model, split, CAST(count(*) AS BIGINT) AS n,
          AND count(*) FILTER (WHERE y_true IS NULL OR y_true NOT IN (0, 1)) = 0 AS ok
 FROM model_scores GROUP BY model, split
 """
+
+
+def _evaluation_sql(sel_valid: str, sel_test: str, k_frac: float) -> str:
+    from triagekit.plans.quality import _ap_sql
+
+    ap_long = (
+        f"SELECT 'm' AS model, 'valid' AS split, 's' AS score_col, score, y_true FROM ({sel_valid}) v "
+        f"UNION ALL SELECT 'm', 'test', 's', score, y_true FROM ({sel_test}) t"
+    )
+    return f"""
+WITH m AS ({_strict_budget_sql(sel_test, _one_budget(k_frac), 1.0, 20.0)}),
+ap AS ({_ap_sql(ap_long)})
+SELECT 'topk_strict' AS policy, k, threshold, flagged, tp, fp, fn, tn, precision, recall, cost AS test_cost,
+       CAST((tp + fn) * 20.0 AS DOUBLE) AS flag_none_cost, (tp + fn) * 20.0 - cost AS savings,
+       cost / greatest(flagged, 1) AS cost_per_review, fp_per_tp,
+       (SELECT average_precision FROM ap WHERE split = 'valid') AS ap_valid,
+       (SELECT average_precision FROM ap WHERE split = 'test') AS ap_test
+FROM m
+"""
+
+
+EVALUATE_POLICY_SQL = _evaluation_sql(_VALID_PCAL, _TEST_PCAL, 0.01)
+
+
+def _prior_sel(split: str) -> str:
+    return f"""
+SELECT event_id, event_time, y_true, odds / (1 + odds) AS score
+FROM (SELECT m.*, least(greatest(m.p_cal, 1e-12), 1 - 1e-12) AS p,
+             (SELECT avg(CASE WHEN split = 'valid' THEN CAST(y_true AS DOUBLE) END) FROM model_scores WHERE model = 'logit') AS pt,
+             (SELECT avg(CASE WHEN split = 'test' THEN CAST(y_true AS DOUBLE) END) FROM model_scores WHERE model = 'logit') AS pd
+      FROM model_scores m WHERE m.model = 'logit' AND m.split = '{split}') c,
+     LATERAL (SELECT c.p / (1 - c.p) * (c.pd / (1 - c.pd)) / (c.pt / (1 - c.pt)) AS odds) o
+"""
+
+
+PRIOR_ADJUSTED_POLICY_SQL = _evaluation_sql(_prior_sel("valid"), _prior_sel("test"), 0.01)
