@@ -46,10 +46,6 @@ def with_row_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def _prefix(keys: Sequence[str]) -> str:
-    return "__" + "_".join(keys)
-
-
 def key_time_aggregates(rows: DataFrame, keys: Sequence[str], with_sum: bool, with_first: bool) -> DataFrame:
     """One row per (key, time): row count, amount sum and the first row in
     (event id, label, row id) order."""

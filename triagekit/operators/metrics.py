@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from triagekit.operators.ordered import exact_quantiles
 from triagekit.operators.ranking import score_histogram
 
-COUNT_SCHEMA = "tp long, fp long, fn long, tn long"
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, 0.0 on a zero denominator."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
@@ -140,8 +137,7 @@ def threshold_counts(
         (F.col("__P") - F.col("tp")).cast("long").alias("fn"),
         (F.col("__N") - F.col("flagged") - (F.col("__P") - F.col("tp"))).cast("long").alias("tn"),
     )
-    wanted = set(ts)
-    return out.where(F.col("threshold").isin(list(wanted)) | F.lit(len(wanted) == 0))
+    return out.where(F.col("threshold").isin(ts))
 
 
 def cost_curve(

@@ -13,7 +13,6 @@ columns, so a cut never has to choose between rows that differ in any column.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +27,6 @@ class SelectionError(ValueError):
     """The rows to rank are unusable: none at all, or a NULL or NaN score."""
 
 
-@dataclass(frozen=True)
-class Budget:
-    k_frac: float
-    k: int
-
-
 def check_selection(sel: DataFrame, score_col: str, label_col: str | None = "y_true") -> int:
     """Row count of the selection; an error for no rows or a NULL/NaN score."""
     missing = [c for c in (score_col, label_col) if c and c not in sel.columns]

@@ -404,7 +404,7 @@ def evaluate_selection(spark: SparkSession, sel_valid: DataFrame, sel_test: Data
         row["k"] = None
     else:
         raise ValueError(f"unknown policy {policy!r}; expected one of {POLICIES}")
-    del n
+    row["n"] = n
     row["flagged"] = row["tp"] + row["fp"]
     row["test_cost"] = row["cost"]
     row["flag_none_cost"] = float((row["tp"] + row["fn"]) * cost_fn)
