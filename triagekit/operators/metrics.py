@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from triagekit.operators.ordered import exact_quantiles
 from triagekit.operators.ranking import score_histogram
 
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, 0.0 on a zero denominator."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
@@ -64,20 +65,13 @@ def average_precision(df: DataFrame, score_col: str, label_col: str, group: Sequ
     """Average precision: sum over distinct scores, highest first, of the recall
     gained times the precision at that score (a step sum).  NULL without positives."""
     h = score_histogram(df, score_col, label_col, group)
-    total = F.sum("pos").over(_whole(group))
-    terms = h.withColumn("__P", total).withColumn(
-        "__term", F.col("pos").cast("double") * (F.col("cum_pos").cast("double") / F.col("cum_n").cast("double"))
-    )
-    agg = terms.groupBy(*group).agg(F.sum("__term").alias("__s"), F.max("__P").alias("__P"))
+    term = F.col("pos").cast("double") * (F.col("cum_pos").cast("double") / F.col("cum_n").cast("double"))
+    agg = h.groupBy(*group).agg(F.sum(term).alias("__s"), F.sum("pos").alias("__P"))
     return agg.select(
         *group, F.when(F.col("__P") > 0, F.col("__s") / F.col("__P").cast("double")).alias("average_precision")
     )
 
 
-def _whole(group: Sequence[str]):
-    return Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-
-
 def precision_recall_points(df: DataFrame, score_col: str, label_col: str, group: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score (flag score >= s), plus an end point per
     group with NULL threshold, precision 1 and recall 0."""
