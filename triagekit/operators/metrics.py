@@ -90,9 +90,10 @@ def precision_recall_points(df: DataFrame, score_col: str, label_col: str, group
     return points.unionByName(ends)
 
 
-def quantile_grid(df: DataFrame, score_col: str, m: int, numerators: Sequence[int] | None = None) -> list[float]:
+def quantile_grid(df: DataFrame, score_col: str, m: int, numerators: Sequence[int] | None = None,
+                  row_bound: int | None = None) -> list[float]:
     """Distinct interpolated quantiles a/m of the scores, ascending (at most m + 1 values)."""
-    q = exact_quantiles(df, score_col, m, numerators)
+    q = exact_quantiles(df, score_col, m, numerators, row_bound=row_bound)
     return sorted({float(r["value"]) for r in q.select("value").distinct().collect()})
 
 
@@ -135,11 +136,12 @@ def threshold_counts(
 
 
 def cost_curve(
-    spark: SparkSession, df: DataFrame, score_col: str, label_col: str, cost_fp: float, cost_fn: float, m: int = 2000
+    spark: SparkSession, df: DataFrame, score_col: str, label_col: str, cost_fp: float, cost_fn: float, m: int = 2000,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Confusion counts and cost at -inf, the distinct quantiles i/m of the
     scores (i = 0 .. m) and +inf."""
-    grid = [float("-inf"), *quantile_grid(df, score_col, m), float("inf")]
+    grid = [float("-inf"), *quantile_grid(df, score_col, m, row_bound=row_bound), float("inf")]
     counts = threshold_counts(spark, df, score_col, label_col, grid)
     return counts.withColumn("cost", cost(F.col("fp"), F.col("fn"), cost_fp, cost_fn))
 

@@ -61,32 +61,43 @@ def cumulative(
     sums: dict[str, Column],
     partition: Sequence[str] = (),
     window_row_limit: int = WINDOW_ROW_LIMIT,
+    totals: bool = False,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """Add inclusive running sums ``cum_<name>`` of each expression in ``sums``.
+    """Add inclusive running sums ``cum_<name>`` of each expression in ``sums``,
+    and with ``totals`` the group totals ``tot_<name>``.
 
     ``(partition, order)`` must identify rows uniquely (histogram input).
+    ``row_bound`` is a known upper bound on the rows of ``df``; when it is
+    within the window limit the size check is skipped.
     """
     partition = list(partition)
     named = df
     for name, expr in sums.items():
         named = named.withColumn(f"__v_{name}", expr)
-    n_rows = named.count()
-    if n_rows <= window_row_limit:
+    small = row_bound is not None and row_bound <= window_row_limit
+    n_rows = None if small else named.count()
+    if small or n_rows <= window_row_limit:
         w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*partition)
         out = named
         for name in sums:
             out = out.withColumn(f"cum_{name}", F.sum(f"__v_{name}").over(w))
+            if totals:
+                out = out.withColumn(f"tot_{name}", F.sum(f"__v_{name}").over(whole))
         return out.drop(*[f"__v_{n}" for n in sums])
 
     n_parts = max(2, -(-n_rows // ROWS_PER_RANGE))
     ranged = named.repartitionByRange(n_parts, *[F.col(p) for p in partition], *order)
     ranged = cut_lineage(ranged.withColumn("__part", F.spark_partition_id()))
-    totals = ranged.groupBy("__part", *partition).agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums])
+    part_totals = ranged.groupBy("__part", *partition).agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums])
     w_off = Window.partitionBy(*partition).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    w_all = Window.partitionBy(*partition)
+    offsets = part_totals.select(
         "__part",
         *partition,
         *[F.coalesce(F.sum(f"__t_{n}").over(w_off), F.lit(0)).alias(f"__o_{n}") for n in sums],
+        *([F.sum(f"__t_{n}").over(w_all).alias(f"tot_{n}") for n in sums] if totals else []),
     )
     # One row per (range partition, group): bounded by the partition count times groups.
     joined = _null_safe_join(ranged, F.broadcast(offsets), ["__part", *partition])
@@ -123,6 +134,7 @@ def exact_quantiles(
     group: Sequence[str] = (),
     integral: bool = False,
     window_row_limit: int = WINDOW_ROW_LIMIT,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Quantiles a/m of ``value_col`` per group, for a in ``numerators``
     (default 0 .. m).  Rows with a NULL value are ignored.
@@ -133,13 +145,13 @@ def exact_quantiles(
     """
     group = list(group)
     hist = df.where(F.col(value_col).isNotNull()).groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("__n"))
-    cum = cumulative(hist, [F.col(value_col).asc()], {"n": F.col("__n")}, group, window_row_limit)
-    totals = hist.groupBy(*group).agg(F.sum("__n").alias("__total"))
-    cum = _null_safe_join(cum, F.broadcast(totals), group)
+    cum = cumulative(
+        hist, [F.col(value_col).asc()], {"n": F.col("__n")}, group, window_row_limit, totals=True, row_bound=row_bound
+    )
     mm = F.lit(int(m)).cast("long")
     before = (F.col("cum_n") - F.col("__n")).cast("long")
     end = F.col("cum_n").cast("long")
-    span = (F.col("__total") - 1).cast("long")
+    span = (F.col("tot_n") - 1).cast("long")
 
     def covering(first: Column, last: Column) -> Column:
         # Indices a with floor(a * span / m) in [first, last].
@@ -153,9 +165,19 @@ def exact_quantiles(
             keep & (span == 0) & (first <= 0) & (last >= 0), F.sequence(F.lit(0).cast("long"), mm)
         ).otherwise(F.array().cast("array<long>"))
 
-    low = cum.select(*group, F.explode(covering(before, end - 1)).alias("q_index"), F.col(value_col).alias("__lo"), "__total")
-    high = cum.select(*group, F.explode(covering(before - 1, end - 2)).alias("q_index"), F.col(value_col).alias("__hi"))
-    joined = low.join(high, [*group, "q_index"], "left") if not group else _left_null_safe(low, high, [*group, "q_index"])
+    # Each histogram row is x_j for the indices whose position falls on it, and
+    # x_(j+1) for those whose position falls just before it.
+    roles = F.concat(
+        F.transform(covering(before, end - 1), lambda a: F.struct(a.alias("q"), F.lit(0).alias("role"))),
+        F.transform(covering(before - 1, end - 2), lambda a: F.struct(a.alias("q"), F.lit(1).alias("role"))),
+    )
+    hits = cum.select(*group, F.explode(roles).alias("__hit"), F.col(value_col).alias("__x"), F.col("tot_n"))
+    pairs = hits.groupBy(*group, F.col("__hit.q").alias("q_index")).agg(
+        F.max(F.when(F.col("__hit.role") == 0, F.col("__x"))).alias("__lo"),
+        F.max(F.when(F.col("__hit.role") == 1, F.col("__x"))).alias("__hi"),
+        F.max("tot_n").alias("__total"),
+    )
+    pairs = pairs.where(F.col("__lo").isNotNull())
     pos = F.col("q_index") * (F.col("__total") - 1)
     r = F.pmod(pos, mm)
     if integral:
@@ -166,18 +188,7 @@ def exact_quantiles(
         value = F.when(r == 0, F.col("__lo").cast("double")).otherwise(
             F.col("__lo") + (F.col("__hi") - F.col("__lo")) * r.cast("double") / F.lit(float(m))
         )
-    out = joined.select(*group, F.col("q_index").cast("int").alias("q_index"), value.alias("value"))
+    out = pairs.select(*group, F.col("q_index").cast("int").alias("q_index"), value.alias("value"))
     if numerators is not None:
         out = out.where(F.col("q_index").isin([int(a) for a in numerators]))
     return out
-
-
-def _left_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])

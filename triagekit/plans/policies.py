@@ -89,7 +89,7 @@ def _decision(c: dict, cost_fp: float, cost_fn: float) -> dict:
 def strict_flags(sel: DataFrame, k_frac: float) -> DataFrame:
     n = check_selection(sel, "score")
     k = budget_k(k_frac, n)
-    return strict_topk_rows(sel, "score", k).select("event_id", "event_time", "y_true", "score", "flag")
+    return strict_topk_rows(sel, "score", k, row_bound=n).select("event_id", "event_time", "y_true", "score", "flag")
 
 
 def topk_strict(spark: SparkSession, data_dir: str, model: str = "hgb", split: str = "test",
@@ -103,7 +103,7 @@ def strict_metrics(sel: DataFrame, k_fracs: Sequence[float], cost_fp: float, cos
     """Strict top-k results at several budgets from one ranked histogram."""
     n = check_selection(sel, "score")
     ks = [budget_k(f, n) for f in k_fracs]
-    counts = strict_topk_counts(ranked_histogram(sel, "score", tie_cols), "score", "y_true", ks)
+    counts = strict_topk_counts(ranked_histogram(sel, "score", tie_cols, row_bound=n), "score", "y_true", ks)
     out = []
     for f, c in zip(k_fracs, counts):
         d = _decision(c, cost_fp, cost_fn)
@@ -134,7 +134,7 @@ def ties_metrics(sel: DataFrame, k_fracs: Sequence[float], cost_fp: float, cost_
     n = check_selection(sel, "score")
     ks = [budget_k(f, n) for f in k_fracs]
     positives = sel.agg(F.count_if(F.col("y_true") == 1)).first()[0]
-    counts = ties_topk_counts(score_histogram(sel, "score", "y_true"), "score", ks, int(positives), n)
+    counts = ties_topk_counts(score_histogram(sel, "score", "y_true", row_bound=n), "score", ks, int(positives), n)
     return [dict(_decision(c, cost_fp, cost_fn), k_frac=float(f), n=n) for f, c in zip(k_fracs, counts)]
 
 
@@ -154,8 +154,8 @@ def topk_with_ties(spark: SparkSession, data_dir: str, model: str = "logit", sco
 
 
 def valid_cost_curve(spark: SparkSession, sel_valid: DataFrame, cost_fp: float, cost_fn: float) -> DataFrame:
-    check_selection(sel_valid, "score")
-    return cost_curve(spark, sel_valid, "score", "y_true", cost_fp, cost_fn).orderBy("threshold")
+    n = check_selection(sel_valid, "score")
+    return cost_curve(spark, sel_valid, "score", "y_true", cost_fp, cost_fn, row_bound=n).orderBy("threshold")
 
 
 def cost_curve_of(spark: SparkSession, data_dir: str, model: str = "logit", score_col: str = "p_cal",
@@ -204,8 +204,8 @@ def cost_threshold_policy(spark: SparkSession, data_dir: str, model: str = "logi
 def coarse_cost_threshold(spark: SparkSession, data_dir: str, cost_fp: float = 1.0, cost_fn: float = 20.0) -> DataFrame:
     """Cheapest of the 99 quantiles (1% .. 99%) of calibrated valid scores."""
     sel = selection(predictions(spark, data_dir), "logit", "valid", "p_cal")
-    check_selection(sel, "score")
-    grid = quantile_grid(sel, "score", 100, range(1, 100))
+    n = check_selection(sel, "score")
+    grid = quantile_grid(sel, "score", 100, range(1, 100), row_bound=n)
     curve = threshold_counts(spark, sel, "score", "y_true", grid)
     curve = curve.withColumn("cost", F.col("fp") * F.lit(float(cost_fp)) + F.col("fn") * F.lit(float(cost_fn)))
     return cheapest(curve).select("threshold", "fp", "fn", "cost")

@@ -304,3 +304,56 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = apply_isotonic(iso, rows.where(F.col("split").isin("valid", "test")), "margin", "p_iso")
     return scored.select("event_id", "split", "margin", "p_iso")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _train_features_sql() -> str:
+    from triagekit.operators.features import FEATURE_COLUMNS
+    from triagekit.plans.features import BUILD_MODEL_TABLE_SQL
+    from triagekit.plans.splits import TIME_CUTOFFS_SQL
+
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURE_COLUMNS)
+    return (
+        f"SELECT {cols} FROM ({BUILD_MODEL_TABLE_SQL}) f, ({TIME_CUTOFFS_SQL}) c "
+        "WHERE f.event_time < c.t1 AND f.label IS NOT NULL"
+    )
+
+
+def _feature_list_sql() -> str:
+    from triagekit.operators.features import FEATURE_COLUMNS
+
+    return "SELECT * FROM (VALUES " + ", ".join(f"({i}, '{c}')" for i, c in enumerate(FEATURE_COLUMNS)) + ") t(pos, feature)"
+
+
+def _median_impute_sql() -> str:
+    from triagekit.operators.features import FEATURE_COLUMNS
+
+    on = ", ".join(FEATURE_COLUMNS)
+    return f"""
+WITH long AS (UNPIVOT ({_train_features_sql()}) ON {on} INTO NAME feature VALUE value),
+m AS (SELECT feature, median(value) AS median FROM long GROUP BY feature)
+SELECT l.feature, m.median FROM ({_feature_list_sql()}) l LEFT JOIN m ON m.feature = l.feature ORDER BY l.pos
+"""
+
+
+def _standard_scale_sql() -> str:
+    from triagekit.operators.features import FEATURE_COLUMNS
+
+    on = ", ".join(FEATURE_COLUMNS)
+    return f"""
+WITH t AS ({_train_features_sql()}),
+long AS (UNPIVOT (SELECT row_number() OVER () AS rid, * FROM t) ON {on} INTO NAME feature VALUE value),
+m AS (SELECT feature, median(value) AS median FROM long GROUP BY feature),
+filled AS (SELECT l.feature, coalesce(x.value, m.median) AS value
+           FROM (SELECT rid, feature FROM (SELECT DISTINCT rid FROM long) r, ({_feature_list_sql()}) f) l
+           LEFT JOIN long x ON x.rid = l.rid AND x.feature = l.feature
+           LEFT JOIN m ON m.feature = l.feature),
+s AS (SELECT feature, avg(value) AS mean, stddev_pop(value) AS sd FROM filled GROUP BY feature)
+SELECT feature, mean, CASE WHEN sd = 0 OR sd IS NULL THEN 1.0 ELSE sd END AS scale FROM s
+"""
+
+
+MEDIAN_IMPUTE_SQL = _median_impute_sql()
+STANDARD_SCALE_SQL = _standard_scale_sql()
