@@ -70,7 +70,7 @@ TOP_EVENT_TYPES_SQL = f"""
 SELECT event_type, CAST(count(*) AS BIGINT) AS n
 FROM ({CANONICAL_EVENTS_SQL}) ev
 GROUP BY event_type
-ORDER BY n DESC, event_type
+ORDER BY n DESC, event_type NULLS FIRST
 LIMIT 10
 """
 

@@ -793,3 +793,66 @@ FROM (SELECT m.*, least(greatest(m.p_cal, 1e-12), 1 - 1e-12) AS p,
 
 
 PRIOR_ADJUSTED_POLICY_SQL = _evaluation_sql(_prior_sel("valid"), _prior_sel("test"), 0.01)
+
+# Every configured policy at once: scores picked per policy, prior-shifted where
+# both priors are set, then strict, tied or tuned-threshold flags on test rows.
+RUN_CONFIGURED_POLICIES_SQL = """
+WITH base AS (
+  SELECT p.policy_id, p.policy, p.k_frac, p.cost_fp, p.cost_fn, p.pi_train, p.pi_deploy,
+         m.split, m.event_id, m.event_time, m.y_true,
+         CASE p.score_col WHEN 'p_uncal' THEN m.p_uncal WHEN 'p_cal' THEN m.p_cal WHEN 's_raw' THEN m.s_raw END AS s0
+  FROM review_policies p JOIN model_scores m ON m.model = p.model),
+sc AS (SELECT *, least(greatest(s0, 1e-12), 1 - 1e-12) AS pc FROM base),
+x AS (SELECT *, CASE WHEN pi_train IS NOT NULL AND pi_deploy IS NOT NULL
+                     THEN (pc / (1 - pc) * (pi_deploy / (1 - pi_deploy)) / (pi_train / (1 - pi_train)))
+                          / (1 + pc / (1 - pc) * (pi_deploy / (1 - pi_deploy)) / (pi_train / (1 - pi_train)))
+                     ELSE s0 END AS score
+      FROM sc),
+t AS (SELECT * FROM x WHERE split = 'test'),
+nk AS (SELECT policy_id, count(*) AS n, CAST(greatest(1, round_even(max(k_frac) * count(*), 0)) AS BIGINT) AS k
+       FROM t GROUP BY policy_id),
+r AS (SELECT t.*, nk.k,
+             row_number() OVER (PARTITION BY t.policy_id ORDER BY score DESC, event_time, event_id, y_true) AS rk
+      FROM t JOIN nk USING (policy_id)),
+kth AS (SELECT policy_id, score AS kscore FROM r WHERE rk = k),
+v AS (SELECT policy_id, score, y_true, cost_fp, cost_fn FROM x WHERE split = 'valid' AND policy = 'cost_threshold'),
+vo AS (SELECT policy_id, score, row_number() OVER (PARTITION BY policy_id ORDER BY score) - 1 AS j,
+              count(*) OVER (PARTITION BY policy_id) AS nv FROM v),
+g AS (SELECT a.policy_id, (b.i * (a.nv - 1)) // 2000 AS j, (b.i * (a.nv - 1)) % 2000 AS rr
+      FROM (SELECT DISTINCT policy_id, nv FROM vo) a, (SELECT range AS i FROM range(0, 2001)) b),
+q AS (SELECT g.policy_id,
+             CASE WHEN g.rr = 0 THEN lo.score ELSE lo.score + (hi.score - lo.score) * g.rr / 2000.0 END AS threshold
+      FROM g JOIN vo lo ON lo.policy_id = g.policy_id AND lo.j = g.j
+      LEFT JOIN vo hi ON hi.policy_id = g.policy_id AND hi.j = g.j + 1),
+th AS (SELECT DISTINCT policy_id, threshold FROM q
+       UNION SELECT DISTINCT policy_id, CAST('-inf' AS DOUBLE) FROM v
+       UNION SELECT DISTINCT policy_id, CAST('inf' AS DOUBLE) FROM v),
+cc AS (SELECT th.policy_id, th.threshold,
+              sum(CASE WHEN v.y_true = 0 AND v.score >= th.threshold THEN 1 ELSE 0 END) * max(v.cost_fp)
+              + sum(CASE WHEN v.y_true = 1 AND NOT v.score >= th.threshold THEN 1 ELSE 0 END) * max(v.cost_fn) AS cost
+       FROM th JOIN v ON v.policy_id = th.policy_id GROUP BY th.policy_id, th.threshold),
+best AS (SELECT DISTINCT ON (policy_id) policy_id, threshold AS best_threshold FROM cc ORDER BY policy_id, cost, threshold),
+f AS (SELECT r.policy_id, r.policy, r.y_true, r.cost_fp, r.cost_fn, r.k,
+             CASE r.policy WHEN 'topk_strict' THEN CASE WHEN r.rk <= r.k THEN 1 ELSE 0 END
+                           WHEN 'topk' THEN CASE WHEN r.score >= kth.kscore THEN 1 ELSE 0 END
+                           ELSE CASE WHEN r.score >= best.best_threshold THEN 1 ELSE 0 END END AS flag,
+             CASE WHEN r.policy = 'cost_threshold' THEN best.best_threshold ELSE kth.kscore END AS threshold
+      FROM r LEFT JOIN kth USING (policy_id) LEFT JOIN best USING (policy_id)),
+c AS (SELECT policy_id, max(policy) AS policy, max(k) AS k, max(threshold) AS threshold,
+             max(cost_fp) AS cfp, max(cost_fn) AS cfn,
+             CAST(sum(flag) AS BIGINT) AS flagged,
+             CAST(sum(CASE WHEN y_true = 1 AND flag = 1 THEN 1 ELSE 0 END) AS BIGINT) AS tp,
+             CAST(sum(CASE WHEN y_true = 0 AND flag = 1 THEN 1 ELSE 0 END) AS BIGINT) AS fp,
+             CAST(sum(CASE WHEN y_true = 1 AND flag = 0 THEN 1 ELSE 0 END) AS BIGINT) AS fn,
+             CAST(sum(CASE WHEN y_true = 0 AND flag = 0 THEN 1 ELSE 0 END) AS BIGINT) AS tn
+      FROM f GROUP BY policy_id)
+SELECT policy_id, policy, CASE WHEN policy = 'cost_threshold' THEN NULL ELSE k END AS k, threshold, flagged,
+       tp, fp, fn, tn,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / CAST(tp + fp AS DOUBLE) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / CAST(tp + fn AS DOUBLE) END AS recall,
+       fp * cfp + fn * cfn AS test_cost, (tp + fn) * cfn AS flag_none_cost,
+       (tp + fn) * cfn - (fp * cfp + fn * cfn) AS savings,
+       (fp * cfp + fn * cfn) / greatest(flagged, 1) AS cost_per_review,
+       fp / CAST(greatest(tp, 1) AS DOUBLE) AS fp_per_tp
+FROM c
+"""
