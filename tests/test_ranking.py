@@ -119,3 +119,18 @@ def test_empty_and_nan_selections_fail(spark, scored):
     bad = scored.withColumn("score", F.when(F.col("event_id") == "e05", F.lit(float("nan"))).otherwise(F.col("score")))
     with pytest.raises(SelectionError):
         check_selection(bad, "score")
+
+
+def test_approximate_percentiles_stay_within_rank_error(spark):
+    from triagekit.operators.metrics import score_summary_approx
+
+    rng = np.random.default_rng(11)
+    vals = np.round(rng.exponential(size=5000), 3)
+    df = spark.createDataFrame([(float(v),) for v in vals], "score double")
+    row = score_summary_approx(df, "score").first()
+    n = len(vals)
+    for q, x in ((0.95, row["p95"]), (0.99, row["p99"])):
+        assert x in set(vals.tolist())
+        assert (vals < x).sum() <= q * n + 0.001 * n
+        assert (vals <= x).sum() >= q * n - 0.001 * n
+    assert row["n"] == n and row["max"] == vals.max()
