@@ -1,9 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from triagekit.operators.sampling import seeded_sample
 from triagekit.plans.ingest import ingest_feed, resolve_feed_headers
-from triagekit.sources.feeds import HeaderError, canonical_events, read_feed, resolve_headers
+from triagekit.sources.feeds import HeaderError, canonical_events, resolve_headers
 from triagekit.sources.tables import feed_events, read_table
 
 

@@ -1,6 +1,5 @@
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from triagekit.functions.calendar import step_to_time

@@ -17,7 +17,6 @@ from triagekit.operators.splits import (
     split_order,
     split_summary,
     time_cutoffs,
-    with_split,
 )
 from triagekit.plans.common import rows_frame, split_events
 from triagekit.plans.ingest import CANONICAL_EVENTS_SQL
