@@ -1,5 +1,7 @@
 import numpy as np
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from triagekit.functions.calendar import step_to_time
@@ -101,3 +103,54 @@ def test_feature_plan_has_no_python_and_no_single_partition(spark, small_dir):
     plan = model_table(feed_events(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+_keys = st.sampled_from(["A", "B", None])
+_rows = st.lists(
+    st.tuples(st.sampled_from(["e1", "e2", "e3", "e4"]), st.one_of(st.none(), st.integers(0, 30)), _keys, _keys,
+              st.one_of(st.none(), st.sampled_from([1.0, 2.5, 10.0]))),
+    min_size=1, max_size=30,
+)
+
+
+def _brute_lookback(pdf, key_cols, h):
+    counts, sums = [], []
+    for _, r in pdf.iterrows():
+        same = np.ones(len(pdf), dtype=bool)
+        for k in key_cols:
+            same &= (pdf[k].isna() & pd.isna(r[k])) | (pdf[k] == r[k])
+        if pd.isna(r["step"]):
+            win = same & pdf["step"].isna()
+        else:
+            win = same & pdf["step"].notna() & (pdf["step"] >= r["step"] - h) & (pdf["step"] < r["step"])
+        counts.append(int(win.sum()))
+        sums.append(float(pd.to_numeric(pdf.loc[win, "amount"]).sum()))
+    return counts, sums
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=_rows)
+def test_lookback_matches_brute_force(spark, rows):
+    # Generated rows with NULL keys, NULL times, NULL amounts and copies (made up for the test).
+    df = spark.createDataFrame(
+        [(i, s, o, d, a, 0) for i, s, o, d, a in rows],
+        "event_id string, step int, entity_orig string, entity_dest string, amount double, label int",
+    ).withColumn("event_time", step_to_time(F.col("step")))
+    got = add_lookback_features(with_row_keys(df)).select(
+        "event_id", "step", "entity_orig", "entity_dest", "amount", "orig_cnt_6h", "orig_amt_sum_24h", "dest_cnt_24h", "pair_cnt_24h"
+    ).collect()
+    pdf = pd.DataFrame(rows, columns=["event_id", "step", "entity_orig", "entity_dest", "amount"])
+    o6, _ = _brute_lookback(pdf, ["entity_orig"], 6)
+    _, os24 = _brute_lookback(pdf, ["entity_orig"], 24)
+    d24, _ = _brute_lookback(pdf, ["entity_dest"], 24)
+    p24, _ = _brute_lookback(pdf, ["entity_orig", "entity_dest"], 24)
+    expected = sorted(
+        (r[0], -1 if pd.isna(r[1]) else int(r[1]), str(r[2]), str(r[3]), o6[i], round(os24[i], 6), d24[i], p24[i])
+        for i, r in enumerate(rows)
+    )
+    actual = sorted(
+        (r["event_id"], -1 if r["step"] is None else r["step"], str(r["entity_orig"]), str(r["entity_dest"]),
+         r["orig_cnt_6h"], round(r["orig_amt_sum_24h"], 6), r["dest_cnt_24h"], r["pair_cnt_24h"])
+        for r in got
+    )
+    assert actual == expected
