@@ -16,7 +16,7 @@ from triagekit.functions.fingerprint import FINGERPRINT_FIELDS, event_fingerprin
 from triagekit.functions.transforms import amount_over_balance, log_amount, non_positive_flag, type_indicators
 from triagekit.operators.profiles import first_events, null_counts, table_profile, top_values
 from triagekit.operators.sampling import seeded_sample
-from triagekit.session import output_path
+from triagekit.session import run_path
 from triagekit.sources.feeds import canonical_events, header_table, read_feed, resolve_headers
 from triagekit.sources.tables import feed_events, read_table, table_path, write_layer
 
@@ -138,8 +138,8 @@ SELECT table_name, field, source_column FROM m WHERE rn = 1
 
 
 def ingest_feed(spark: SparkSession, source_path: str, raw_path: str, events_path: str, fmt: str = "parquet") -> DataFrame:
-    """Load a feed, write its raw layer (every source column) and replace its
-    canonical event table; return the canonical table as written.
+    """Load a feed, write its raw layer (every source column) and a new copy of
+    its canonical event table; return the canonical table as written.
 
     Headers are resolved before anything is written, so an unknown spelling
     fails the job with nothing replaced.
@@ -166,8 +166,8 @@ def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(
         spark,
         table_path(data_dir, "transfers"),
-        output_path(spark, data_dir, "raw", "transfers"),
-        output_path(spark, data_dir, "core", "events"),
+        run_path(spark, data_dir, "raw", "transfers"),
+        run_path(spark, data_dir, "core", "events"),
     )
 
 
@@ -176,8 +176,8 @@ def ingest_legacy_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(
         spark,
         table_path(data_dir, "transfers_legacy"),
-        output_path(spark, data_dir, "raw", "transfers_legacy"),
-        output_path(spark, data_dir, "core", "events_legacy"),
+        run_path(spark, data_dir, "raw", "transfers_legacy"),
+        run_path(spark, data_dir, "core", "events_legacy"),
     )
 
 

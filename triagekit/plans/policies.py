@@ -34,7 +34,7 @@ from triagekit.operators.ranking import (
     ties_topk_counts,
 )
 from triagekit.plans.common import rows_frame
-from triagekit.session import output_path
+from triagekit.session import run_path
 from triagekit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -452,21 +452,21 @@ def evaluate_policy(spark: SparkSession, data_dir: str, model: str = "logit", sc
     from triagekit.plans import quality
 
     if outputs == "workspace":
-        outputs = output_path(spark, data_dir, "evaluation", f"{model}-{score_col}-{policy}")
+        outputs = run_path(spark, data_dir, "evaluation", f"{model}-{score_col}-{policy}")
     preds = predictions(spark, data_dir)
     sv, st = scored_pair(preds, model, score_col, pi_train, pi_deploy)
     row = evaluate_selection(spark, sv, st, policy, k_frac, cost_fp, cost_fn)
     if outputs:
-        valid_cost_curve(spark, sv, cost_fp, cost_fn).write.mode("overwrite").parquet(f"{outputs}/cost_curve_valid")
+        valid_cost_curve(spark, sv, cost_fp, cost_fn).write.parquet(f"{outputs}/cost_curve_valid")
         both = sv.withColumn("split", F.lit("valid")).unionByName(st.withColumn("split", F.lit("test")))
-        quality.pr_points(both).write.mode("overwrite").parquet(f"{outputs}/precision_recall")
+        quality.pr_points(both).write.parquet(f"{outputs}/precision_recall")
         prob = both if score_col != "s_raw" else both.withColumn("score", stable_sigmoid(F.col("score")))
-        quality.calibration_of(prob).write.mode("overwrite").parquet(f"{outputs}/calibration")
-        quality.distribution_of(st).write.mode("overwrite").parquet(f"{outputs}/score_distribution")
+        quality.calibration_of(prob).write.parquet(f"{outputs}/calibration")
+        quality.distribution_of(st).write.parquet(f"{outputs}/score_distribution")
         budgets = budget_rows(spark, data_dir, "report")
-        rows_frame(spark, metrics_at_budgets_of(st, budgets, cost_fp, cost_fn), METRICS_AT_BUDGETS_SCHEMA).write.mode(
-            "overwrite"
-        ).parquet(f"{outputs}/metrics_at_budgets")
+        rows_frame(spark, metrics_at_budgets_of(st, budgets, cost_fp, cost_fn), METRICS_AT_BUDGETS_SCHEMA).write.parquet(
+            f"{outputs}/metrics_at_budgets"
+        )
     return rows_frame(spark, [row], EVALUATION_SCHEMA)
 
 

@@ -34,7 +34,7 @@ from triagekit.operators.features import feature_columns, model_table
 from triagekit.operators.metrics import average_precision, brier, quantile_grid, threshold_counts
 from triagekit.operators.splits import collect_cutoffs, time_cutoffs, with_split
 from triagekit.plans.policies import predictions
-from triagekit.session import output_path
+from triagekit.session import latest_run, run_path
 from triagekit.sources.tables import feed_events, write_layer
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def split_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table (written once) with each row's time split."""
     events = feed_events(spark, data_dir)
     t1, t2 = collect_cutoffs(time_cutoffs(events, 0.70, 0.85))
-    table = write_layer(model_table(events), output_path(spark, data_dir, "feat", "model_table"))
+    table = write_layer(model_table(events), run_path(spark, data_dir, "feat", "model_table"))
     return with_split(table, t1, t2)
 
 
@@ -106,20 +106,19 @@ def fit_linear(spark: SparkSession, table: DataFrame, calibration: str = "sigmoi
 
 
 def save_linear(spark: SparkSession, fit: LinearFit, path: str) -> None:
-    spark.createDataFrame([(k, v) for k, v in fit.medians.items()], "feature string, median double").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/medians")
-    spark.createDataFrame([(k, m, s) for k, (m, s) in fit.scaling.items()], "feature string, mean double, scale double").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/scaling")
-    fit.model.write().overwrite().save(f"{path}/logistic")
+    spark.createDataFrame([(k, v) for k, v in fit.medians.items()], "feature string, median double").write.parquet(
+        f"{path}/medians"
+    )
+    spark.createDataFrame([(k, m, s) for k, (m, s) in fit.scaling.items()], "feature string, mean double, scale double").write.parquet(
+        f"{path}/scaling"
+    )
+    fit.model.write().save(f"{path}/logistic")
     if fit.isotonic is not None:
-        fit.isotonic.write().overwrite().save(f"{path}/isotonic")
+        fit.isotonic.write().save(f"{path}/isotonic")
     kind = "isotonic" if fit.isotonic is not None else "sigmoid"
     a, b = (fit.platt.a, fit.platt.b) if fit.platt is not None else (None, None)
-    spark.createDataFrame([(kind, a, b)], "kind string, a double, b double").write.mode("overwrite").parquet(
-        f"{path}/calibration"
-    )
+    # Written last: its presence marks a complete model folder.
+    spark.createDataFrame([(kind, a, b)], "kind string, a double, b double").write.parquet(f"{path}/calibration")
 
 
 def load_linear(spark: SparkSession, path: str) -> LinearFit:
@@ -147,29 +146,35 @@ def _prediction_frame(scored: DataFrame, model: str) -> DataFrame:
 
 
 def _report(scored: DataFrame, score_cols: list[str]) -> dict:
+    """Average precision and (for probabilities) Brier score per split, one
+    grouped job per measure and column."""
     out = {}
     for c in score_cols:
-        for split in ("valid", "test"):
-            part = scored.where(F.col("split") == split)
-            out[f"ap_{c}_{split}"] = average_precision(part, c, "y_true").first()["average_precision"]
-            if c != "s_raw":
-                out[f"brier_{c}_{split}"] = brier(part, c, "y_true").first()["brier"]
+        for r in average_precision(scored, c, "y_true", ["split"]).collect():
+            out[f"ap_{c}_{r['split']}"] = r["average_precision"]
+        if c != "s_raw":
+            for r in brier(scored, c, "y_true", ["split"]).collect():
+                out[f"brier_{c}_{r['split']}"] = r["brier"]
     return out
 
 
-def train_linear(spark: SparkSession, data_dir: str, calibration: str = "sigmoid", c: float = 1.0,
-                 max_iter: int = 300, cost_fp: float = 1.0, cost_fn: float = 20.0) -> DataFrame:
-    """Fit, calibrate and score; write valid and test tables and the model files."""
-    table = split_feature_table(spark, data_dir)
+def _write_predictions(spark: SparkSession, data_dir: str, preds: DataFrame, model: str) -> DataFrame:
+    """Write the valid and test prediction tables of one training run; return both."""
+    root = run_path(spark, data_dir, "predictions", model)
+    for split in ("valid", "test"):
+        preds.where(F.col("split") == split).write.parquet(f"{root}/{split}")
+    return spark.read.parquet(f"{root}/valid", f"{root}/test")
+
+
+def fit_and_score_linear(spark: SparkSession, data_dir: str, calibration: str = "sigmoid", c: float = 1.0,
+                         max_iter: int = 300, cost_fp: float = 1.0, cost_fn: float = 20.0,
+                         table: DataFrame | None = None) -> DataFrame:
+    """Fit, calibrate, save and score the linear model; the written prediction rows."""
+    table = table if table is not None else split_feature_table(spark, data_dir)
     fit = fit_linear(spark, table, calibration, c, max_iter)
-    save_linear(spark, fit, output_path(spark, data_dir, "models", "linear"))
+    save_linear(spark, fit, run_path(spark, data_dir, "models", "linear"))
     scored = fit.score(table.where(F.col("split").isin("valid", "test") & F.col("label").isNotNull()))
-    preds = _prediction_frame(scored, "logit")
-    for split in ("valid", "test"):
-        preds.where(F.col("split") == split).write.mode("overwrite").parquet(
-            output_path(spark, data_dir, "predictions", f"logit_{split}")
-        )
-    written = spark.read.parquet(*[output_path(spark, data_dir, "predictions", f"logit_{s}") for s in ("valid", "test")])
+    written = _write_predictions(spark, data_dir, _prediction_frame(scored, "logit"), "logit")
     log.info("linear model quality: %s", _report(written, ["p_uncal", "p_cal"]))
     valid = written.where(F.col("split") == "valid")
     grid = quantile_grid(valid, "p_cal", 100, range(1, 100))
@@ -178,6 +183,15 @@ def train_linear(spark: SparkSession, data_dir: str, calibration: str = "sigmoid
     )
     best = curve.orderBy("cost", "threshold").first()
     log.info("coarse cost threshold on calibrated valid scores: %s", best.asDict() if best else None)
+    return written
+
+
+def train_linear(spark: SparkSession, data_dir: str, calibration: str = "sigmoid", c: float = 1.0,
+                 max_iter: int = 300, cost_fp: float = 1.0, cost_fn: float = 20.0,
+                 table: DataFrame | None = None) -> DataFrame:
+    """Fit, calibrate and score; write valid and test tables and the model files.
+    ``table`` is the split feature table when the caller has already built it."""
+    written = fit_and_score_linear(spark, data_dir, calibration, c, max_iter, cost_fp, cost_fn, table)
     return written.select("event_id", "event_time", "y_true", "split", "p_uncal", "p_cal")
 
 
@@ -197,19 +211,23 @@ def boosted_scores(model: GBTClassificationModel, features: list[str], df: DataF
     return scored.withColumn("p_uncal", stable_sigmoid(F.col("s_raw")))
 
 
-def train_boosted(spark: SparkSession, data_dir: str, max_iter: int = 200, seed: int = 42) -> DataFrame:
-    """Fit boosted trees on train rows; write valid and test tables and the model."""
-    table = split_feature_table(spark, data_dir)
+def fit_and_score_boosted(spark: SparkSession, data_dir: str, max_iter: int = 200, seed: int = 42,
+                          table: DataFrame | None = None) -> DataFrame:
+    """Fit, save and score the boosted model; the written prediction rows."""
+    table = table if table is not None else split_feature_table(spark, data_dir)
     model, features = fit_boosted_on(table, max_iter, seed)
-    model.write().overwrite().save(output_path(spark, data_dir, "models", "boosted"))
+    model.write().save(run_path(spark, data_dir, "models", "boosted"))
     scored = boosted_scores(model, features, table.where(F.col("split").isin("valid", "test") & F.col("label").isNotNull()))
-    preds = _prediction_frame(scored, "hgb")
-    for split in ("valid", "test"):
-        preds.where(F.col("split") == split).write.mode("overwrite").parquet(
-            output_path(spark, data_dir, "predictions", f"hgb_{split}")
-        )
-    written = spark.read.parquet(*[output_path(spark, data_dir, "predictions", f"hgb_{s}") for s in ("valid", "test")])
+    written = _write_predictions(spark, data_dir, _prediction_frame(scored, "hgb"), "hgb")
     log.info("boosted model quality: %s (rounds: %s)", _report(written, ["s_raw"]), model.getNumTrees)
+    return written
+
+
+def train_boosted(spark: SparkSession, data_dir: str, max_iter: int = 200, seed: int = 42,
+                  table: DataFrame | None = None) -> DataFrame:
+    """Fit boosted trees on train rows; write valid and test tables and the model.
+    ``table`` is the split feature table when the caller has already built it."""
+    written = fit_and_score_boosted(spark, data_dir, max_iter, seed, table)
     return written.select("event_id", "event_time", "y_true", "split", "p_uncal", "s_raw", "amount", "orig_cnt_24h", "pair_cnt_24h")
 
 
@@ -226,24 +244,26 @@ def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 200, seed:
 def train_and_score(spark: SparkSession, data_dir: str, max_iter: int = 200) -> DataFrame:
     """Both models: four prediction tables, returned in the layout of the
     model_scores table (one row per model and valid or test event)."""
-    train_linear(spark, data_dir)
-    train_boosted(spark, data_dir, max_iter)
-    paths = [output_path(spark, data_dir, "predictions", f"{m}_{s}") for m in ("logit", "hgb") for s in ("valid", "test")]
-    return spark.read.parquet(*paths).select(*PREDICTION_COLUMNS)
+    table = split_feature_table(spark, data_dir)
+    linear = fit_and_score_linear(spark, data_dir, table=table)
+    boosted = fit_and_score_boosted(spark, data_dir, max_iter, table=table)
+    return linear.unionByName(boosted).select(*PREDICTION_COLUMNS)
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every feature row (any split, or none) with the saved models,
-    training them first when they are not saved yet."""
-    lin_path = output_path(spark, data_dir, "models", "linear")
-    gbt_path = output_path(spark, data_dir, "models", "boosted")
-    if not _exists(spark, f"{lin_path}/calibration"):
-        train_linear(spark, data_dir)
-    if not _exists(spark, f"{gbt_path}/metadata"):
-        train_boosted(spark, data_dir)
+    """Score every feature row (any split, or none) with the newest saved
+    models, training them first when none are saved yet."""
+    table = split_feature_table(spark, data_dir)
+    lin_path = latest_run(spark, data_dir, "models", "linear", marker="calibration/_SUCCESS")
+    if lin_path is None:
+        fit_and_score_linear(spark, data_dir, table=table)
+        lin_path = latest_run(spark, data_dir, "models", "linear", marker="calibration/_SUCCESS")
+    gbt_path = latest_run(spark, data_dir, "models", "boosted", marker="metadata/_SUCCESS")
+    if gbt_path is None:
+        fit_and_score_boosted(spark, data_dir, table=table)
+        gbt_path = latest_run(spark, data_dir, "models", "boosted", marker="metadata/_SUCCESS")
     lin = load_linear(spark, lin_path)
     gbt = GBTClassificationModel.load(gbt_path)
-    table = split_feature_table(spark, data_dir)
     boosted = boosted_scores(gbt, lin.features, table).withColumnRenamed("p_uncal", "p_boosted")
     scored = lin.score(boosted)
     return scored.select(
@@ -251,13 +271,6 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 # ---------------------------------------------------------------- single steps
 
 

@@ -9,6 +9,7 @@ the session's warehouse directory used.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import uuid
@@ -48,6 +49,36 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([workspace_root(spark), dataset_tag(data_dir), *parts])
 
 
+def new_run_id() -> str:
+    """A run folder name that sorts by start time (UTC) and never repeats."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new folder for one run's copy of a table.
+
+    Runs never overwrite or delete earlier output: each writes its own
+    ``run=<start time>-<id>`` folder, and readers take the newest complete one.
+    """
+    return output_path(spark, data_dir, *parts) + f"/run={new_run_id()}"
+
+
+def latest_run(spark: SparkSession, data_dir: str, *parts: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest run folder under a table that holds ``marker`` (a complete run)."""
+    root = output_path(spark, data_dir, *parts)
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    names = sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(base)
+        if st.getPath().getName().startswith("run=") and fs.exists(st.getPath().suffix("/" + marker))
+    )
+    return f"{root}/{names[-1]}" if names else None
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the workspace for intermediate tables."""
     return "/".join([workspace_root(spark), "scratch", *parts, uuid.uuid4().hex])

@@ -22,12 +22,13 @@ def feed_events(spark: SparkSession, data_dir: str, feed: str = "transfers") ->
 
 
 def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a layer table in full and return it read back from storage.
+    """Write a layer table to a new folder and return it read back from storage.
 
-    Reading back cuts the lineage: later steps restart from the written files
-    rather than recomputing the whole plan after a lost executor.
+    The folder must not exist yet (nothing is overwritten).  Reading back cuts
+    the lineage: later steps restart from the written files rather than
+    recomputing the whole plan after a lost executor.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
