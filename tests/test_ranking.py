@@ -134,3 +134,16 @@ def test_approximate_percentiles_stay_within_rank_error(spark):
         assert (vals < x).sum() <= q * n + 0.001 * n
         assert (vals <= x).sum() >= q * n - 0.001 * n
     assert row["n"] == n and row["max"] == vals.max()
+
+
+@pytest.mark.parametrize("limit", [ordered.WINDOW_ROW_LIMIT, 7])
+def test_grouped_exact_quantiles_match_numpy(spark, limit):
+    # Three groups of different sizes, one with heavy ties (made up for the test).
+    rng = np.random.default_rng(5)
+    groups = {"a": np.round(rng.normal(size=120), 1), "b": np.round(rng.exponential(size=45), 2), "c": np.array([2.0] * 30 + [3.0])}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["q_index"]): r["value"] for r in exact_quantiles(df, "v", 20, group=["g"], window_row_limit=limit).collect()}
+    for g, vals in groups.items():
+        for a in range(21):
+            assert got[(g, a)] == pytest.approx(np.quantile(vals, a / 20), abs=1e-12)
