@@ -59,6 +59,17 @@ def key_time_aggregates(rows: DataFrame, keys: Sequence[str], with_sum: bool, wi
     return rows.groupBy(*keys, TIME_US).agg(*aggs)
 
 
+def roll_up(base: DataFrame, keys: Sequence[str], with_sum: bool, with_first: bool) -> DataFrame:
+    """Aggregates of a coarser key from finer (key, time) aggregates: counts and
+    sums add up, and the first row is the first of the firsts."""
+    aggs = [F.sum("n").alias("n")]
+    if with_sum:
+        aggs.append(F.sum("s").alias("s"))
+    if with_first:
+        aggs.append(F.min("first").alias("first"))
+    return base.groupBy(*keys, TIME_US).agg(*aggs)
+
+
 def lookback_columns(
     agg: DataFrame,
     keys: Sequence[str],
@@ -132,12 +143,25 @@ def add_lookback_features(
     """
     out = rows
     orig_tab = None
+    families = int(origin) + int(destination) + int(pair)
+    # With more than one key family, scan and partially aggregate the rows once,
+    # at (payer, receiver, time); the payer and receiver aggregates are rolled up
+    # from that table, whose exchange Spark reuses across the branches.
+    base = key_time_aggregates(rows, ["entity_orig", "entity_dest"], bool(sums), gaps) if families > 1 else None
+
+    def per_key(keys: list[str]) -> DataFrame:
+        if base is None:
+            return key_time_aggregates(rows, keys, bool(sums), gaps)
+        return roll_up(base, keys, bool(sums), gaps)
+
     if origin:
-        a = key_time_aggregates(rows, ["entity_orig"], bool(sums), gaps)
+        a = per_key(["entity_orig"])
         orig_tab = lookback_columns(a, ["entity_orig"], "orig", counts, sums, gaps)
         orig_tab = orig_tab.drop("n", *(["s"] if sums else [])).withColumnRenamed("first", "orig_first")
     if pair:
-        p = key_time_aggregates(rows, ["entity_orig", "entity_dest"], False, False)
+        p = base.select("entity_orig", "entity_dest", TIME_US, "n") if base is not None else key_time_aggregates(
+            rows, ["entity_orig", "entity_dest"], False, False
+        )
         pair_tab = lookback_columns(p, ["entity_orig", "entity_dest"], "pair", (24,)).drop("n")
         if orig_tab is not None:
             # Both are keyed by the payer and time: attach the payer columns to
@@ -158,7 +182,7 @@ def add_lookback_features(
             "orig_first", "orig_first_gap"
         )
     if destination:
-        d = key_time_aggregates(rows, ["entity_dest"], bool(sums), gaps)
+        d = per_key(["entity_dest"])
         dest_tab = lookback_columns(d, ["entity_dest"], "dest", counts, sums, gaps)
         dest_tab = dest_tab.drop("n", *(["s"] if sums else [])).withColumnRenamed("first", "dest_first")
         out = _join_back(out, dest_tab, ["entity_dest"])
