@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "[ \\t-\\r]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 PLACE_BITS = 30  # no string has room for more words
 
 # Frequent function words of English, French, German and Spanish.
@@ -48,7 +48,7 @@ def repeated_words(words: Column) -> Column:
 
     def counted(packed: Column) -> Column:
         # A long holds the upper bits of a run's hash and its place; only runs that share those bits go on.
-        alike = lambda j, p: F.coalesce(F.shiftrightunsigned(p.bitwiseXOR(F.get(packed, j)), PLACE_BITS) == 0, F.lit(False))
+        alike = lambda j, p: F.shiftright(p, PLACE_BITS) == F.shiftright(F.get(packed, j), PLACE_BITS)
         maybe = F.filter(packed, lambda p, j: alike(j - 1, p) | alike(j + 1, p))
         place = lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
         runs = F.sort_array(F.transform(maybe, lambda p: F.struct(run_hash(place(p)).alias("h"), place(p).alias("i"))))
@@ -68,8 +68,8 @@ def text_measures(text: Column) -> Column:
     def counts(text: Column, words: Column, lines: Column) -> Column:
         measures = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")),
-            "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.size(F.split(text, SYMBOLS)) - 1,
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": repeated_words(words),
