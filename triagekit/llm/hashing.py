@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _CODES = np.random.default_rng(20240607).integers(1, 2**64, size=256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -73,6 +73,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             start = stop
 
 
+def filled(batch: pa.RecordBatch, *columns: str) -> pa.RecordBatch:
+    """Only the rows in which some of these list columns holds a value."""
+    sizes = sum(np.diff(batch.column(c).offsets.to_numpy()) for c in columns)
+    return batch.filter(pa.array(sizes > 0))
+
+
 class ByteHash:
     """Hashes of any substrings of one byte buffer, from one pass over it."""
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.hashing import ByteHash, column_bytes, slices, word_bounds
+from triagekit.llm.hashing import ByteHash, column_bytes, filled, slices, word_bounds
 
 _FIELDS = {"window": "long", "order": "long", "key": "long", "start": "int", "end": "int"}
 
@@ -90,7 +90,8 @@ def repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
                 for name, kind in _FIELDS.items():
                     values = found[name][take].astype(np.int32 if kind == "int" else np.int64)
                     columns.append(pa.ListArray.from_arrays(at, pa.array(values)))
-            yield pa.RecordBatch.from_arrays(columns, names=["bucket", *_FIELDS, *(f"done_{c}" for c in _FIELDS)])
+            packed = pa.RecordBatch.from_arrays(columns, names=["bucket", *_FIELDS, *(f"done_{c}" for c in _FIELDS)])
+            yield filled(packed, "key", "done_key")
 
     def settle(table: pa.Table) -> pa.Table:
         col = {c: pc.list_flatten(table.column(c)).to_numpy() for c in table.column_names if c != "bucket"}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.llm.components import connected_components
-from triagekit.llm.hashing import mix, shingle_sets, slices
+from triagekit.llm.hashing import filled, mix, shingle_sets, slices
 from triagekit.session import cut_lineage
 
 PART_BITS = 256
@@ -119,11 +119,12 @@ def candidate_links(docs: DataFrame, doc_id: str, text: str, words: int, percent
             keys, leads, left, right = _leaders(keys, ids[owners])
             # Keys are sorted, so those of one bucket lie together.
             bucket = (keys >> np.uint64(33)).astype(np.int64) * buckets >> 31
-            yield pa.RecordBatch.from_arrays(
+            packed = pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(buckets), pa.int64()), _lists(bucket, buckets, keys.view(np.int64)), _lists(bucket, buckets, leads),
                  _lists(np.zeros(len(left)), buckets, left), _lists(np.zeros(len(left)), buckets, right)],
                 names=["bucket", "keys", "ids", "a", "b"],
             )
+            yield filled(packed, "keys", "a")
 
     def join(table: pa.Table) -> pa.Table:
         flat = {c: pc.list_flatten(table.column(c)).to_numpy() for c in ("keys", "ids", "a", "b")}

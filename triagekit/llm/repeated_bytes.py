@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.hashing import ByteHash, column_bytes, mix, slices
+from triagekit.llm.hashing import ByteHash, column_bytes, filled, mix, slices
 from triagekit.session import cut_lineage
 
 COVER_BYTES = 48
@@ -113,7 +113,8 @@ def _cover_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 values = unit[name.removeprefix("done_")][~head if name.startswith("done_") else head]
                 values = values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int32) if kind == "int" else values
                 columns.append(pa.ListArray.from_arrays(none if name.startswith("done_") else cuts, pa.array(values)))
-            yield pa.RecordBatch.from_arrays(columns, names=["bucket", *fields])
+            packed = pa.RecordBatch.from_arrays(columns, names=["bucket", *fields])
+            yield filled(packed, "key", "done_key")
 
     return docs.mapInArrow(emit, "bucket long, " + ", ".join(f"{k} array<{v}>" for k, v in fields.items()))
 
