@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.hashing import ByteHash, column_bytes, filled, slices, word_bounds
+from triagekit.llm.hashing import ByteHash, column_bytes, filled, mix, slices, word_bounds
 
 _FIELDS = {"window": "long", "order": "long", "key": "long", "start": "int", "end": "int"}
 
@@ -52,7 +52,7 @@ def line_windows(data: np.ndarray, offsets: np.ndarray, min_words: int) -> dict[
     lines = np.append(hashed.of(begins, stops), np.uint64(0))
     least = np.minimum.reduceat(lines, spans.ravel())[::2] if len(spans) else np.zeros(0, np.uint64)
     base = first_line[text[start]]
-    return {"text": text[start], "start": start - base, "end": end - base, "window": hashed.of(begins[start], stops[end - 1]), "fingerprint": least}
+    return {"text": text[start], "start": start - base, "end": end - base, "window": hashed.of(begins[start], stops[end - 1]), "fingerprint": mix(least)}
 
 
 def _later(col: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

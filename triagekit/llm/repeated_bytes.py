@@ -74,7 +74,7 @@ def cover_units(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
     last = np.flatnonzero(ends)
     text = np.searchsorted(offsets, first, side="right") - 1
     around = mix(hashed.of(first, last + length) + (owner[first] - first).astype(np.uint64))
-    return {"text": text, "start": first - offsets[text], "count": last - first + 1, "cover": grams[owner[first]], "around": around}
+    return {"text": text, "start": first - offsets[text], "count": last - first + 1, "cover": mix(grams[owner[first]]), "around": around}
 
 
 def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
