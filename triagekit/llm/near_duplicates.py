@@ -5,31 +5,33 @@ one bit.  The Hamming distance of two sketches never exceeds the symmetric
 difference of the sets, and similar sets differ by at most ``d`` shingles.  So,
 with the sketch cut into more than ``d`` parts, similar sets agree on at least
 one whole part.  Parts are compared between documents of one size band and the
-next, which gives candidate clusters; every pair inside a cluster is then held
-against the sketch bound and, where that passes, verified on the full sets.
+next, which gives candidate clusters.  Whole sketches then split these clusters, and
+inside what is left, pairs are verified on the full sets.
 No pair is missed and no unverified pair counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.components import connected_components
+from triagekit.llm.components import connected_components, stored
 from triagekit.llm.hashing import filled, mix, shingle_sets, slices
-from triagekit.session import cut_lineage
 
 PART_BITS = 256
-SPARE_PARTS = 1
+SPARE_PERCENT = 15
 ROUNDS = 5
 UNIT_SHINGLES = 1_000_000
+UNIT_SKETCHES = 4_000
+FILTER_BITS = 1 << 25
 
 _BIT_CODES = np.random.default_rng(77).integers(1, 2**64, size=PART_BITS, dtype=np.uint64)
+_THIN = np.sort(np.append(_BIT_CODES, np.uint64(0)))
 
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
@@ -48,10 +50,11 @@ def _allowed_difference(total: np.ndarray, percent: int) -> np.ndarray:
 def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all sketch parts, and the number of the set that each belongs to.
 
-    A part without a set bit would be shared by unrelated sets.  It can be left
-    out unless so many parts of a set are blank that they may be all it shares;
-    such sets get a further sketch from another hash function, and only if that
-    happens in every round are their blank parts used as keys.
+    A thin part, with one set bit or none, would be shared by many unrelated sets.
+    It can be left out unless so many parts of a set are thin that they may be all it
+    shares; such sets get a further sketch from another hash function, and only if
+    that happens in every round are their thin parts used as keys.  Sets so small
+    that similar ones must be equal have no keys.
     """
     sizes = np.diff(first)
     bands = size_bands(int(sizes.max(initial=1)) * 2, percent)
@@ -60,8 +63,8 @@ def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     for shift in (0, 1):
         band = own + shift
         allowed = _allowed_difference(2 * (bands[np.minimum(band + 1, len(bands) - 1)] - 1), percent)
-        parts = np.where(sizes > 0, allowed + 1 + np.where(allowed > 0, SPARE_PARTS, 0), 0)
-        live = np.flatnonzero(sizes > 0)
+        parts = allowed + 2 + allowed * SPARE_PERCENT // 100
+        live = np.flatnonzero((sizes > 0) & (allowed > 0))
         for turn in range(ROUNDS):
             if not len(live):
                 break
@@ -75,9 +78,9 @@ def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
             np.bitwise_xor.at(sketch, base[each] + part, _BIT_CODES[(code & np.uint64(PART_BITS - 1)).astype(np.int64)])
             holder = np.repeat(np.arange(len(live)), count)
             number = np.arange(base[-1]) - base[holder]
-            blank = np.bincount(holder[sketch == 0], minlength=len(live))
-            unsure = blank >= count - allowed[live]
-            used = (sketch != 0) | (unsure[holder] if turn == ROUNDS - 1 else False)
+            thin = _THIN[np.minimum(np.searchsorted(_THIN, sketch), PART_BITS)] == sketch
+            unsure = np.bincount(holder[thin], minlength=len(live)) >= count - allowed[live]
+            used = ~thin | (unsure[holder] if turn == ROUNDS - 1 else False)
             label = (band[live][holder] * ROUNDS + turn).astype(np.uint64) << np.uint64(40)
             keys.append(mix(sketch + mix(label + number.astype(np.uint64)))[used])
             owners.append(live[holder[used]])
@@ -117,8 +120,10 @@ def candidate_links(docs: DataFrame, doc_id: str, text: str, words: int, percent
             ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             keys, owners = part_keys(*shingle_sets(part.column("text"), words), percent)
             keys, leads, left, right = _leaders(keys, ids[owners])
-            # Keys are sorted, so those of one bucket lie together.
             bucket = (keys >> np.uint64(33)).astype(np.int64) * buckets >> 31
+            # With the keys of a document side by side, its id compresses well.
+            order = np.lexsort((leads, bucket))
+            bucket, keys, leads = bucket[order], keys[order], leads[order]
             packed = pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(buckets), pa.int64()), _lists(bucket, buckets, keys.view(np.int64)), _lists(bucket, buckets, leads),
                  _lists(np.zeros(len(left)), buckets, left), _lists(np.zeros(len(left)), buckets, right)],
@@ -164,68 +169,147 @@ def _bit_sketches(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarr
     return sketch
 
 
-def similar_links(ids: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Enough links between similar sets to connect all that similarity connects.
+def _connect(ids: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, percent: int, similar: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
+    """Enough links to connect all sets whose sketches allow it and that are ``similar``; rows are sorted by size.
 
-    Each set is held against all later ones of a possible size that it isn't
-    connected with yet: by sketch distance at once, then by the full sets.
+    Each set is held against all later ones of a possible size that it isn't connected
+    with yet.
     """
-    sizes = np.diff(first)
-    order = np.argsort(sizes, kind="stable")
-    sizes, sets = sizes[order], [hashes[first[i] : first[i + 1]] for i in order]
-    width = min(256, int(sizes[-1]) // 16 + 1)
-    sketch = _bit_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), width)
-    group, links = np.arange(len(sets)), []
-    for x in range(len(sets) - 1):
+    group, links = np.arange(len(ids)), []
+    for x in range(len(ids) - 1):
         stop = np.searchsorted(sizes, sizes[x] * 100 // percent, side="right")
         near = np.arange(x + 1, stop)[group[x + 1 : stop] != group[x]]
         if not len(near):
             continue
         apart = np.bitwise_count(sketch[near] ^ sketch[x]).sum(axis=1, dtype=np.int64)
         for y in near[apart <= _allowed_difference(sizes[near] + sizes[x], percent)]:
-            if group[y] != group[x]:
-                shared = int(np.isin(sets[x], sets[y], assume_unique=True).sum())
-                if 100 * shared >= percent * (sizes[x] + sizes[y] - shared):
-                    links.append((int(ids[order[x]]), int(ids[order[y]])))
-                    group[group == group[y]] = group[x]
+            if group[y] != group[x] and (similar is None or similar(x, y)):
+                links.append((int(ids[x]), int(ids[y])))
+                group[group == group[y]] = group[x]
     return links
 
 
-def verified_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between similar documents of one candidate cluster.
+def similar_links(ids: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Enough links between similar sets to connect all that similarity connects, verified on the full sets."""
+    order = np.argsort(np.diff(first), kind="stable")
+    sizes, sets = np.diff(first)[order], [hashes[first[i] : first[i + 1]] for i in order]
+    width = min(256, int(sizes[-1]) // 16 + 1)
+    sketch = _bit_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]), width)
+
+    def similar(x: int, y: int) -> bool:
+        shared = int(np.isin(sets[x], sets[y], assume_unique=True).sum())
+        return 100 * shared >= percent * (sizes[x] + sizes[y] - shared)
+
+    return _connect(ids[order], sizes, sketch, percent, similar)
+
 
-    ``members``: doc_id, text, cluster, n_shingles.  Small clusters share a unit of
-    work.  A cluster above ``UNIT_SHINGLES`` is cut into blocks by set size, and
-    each pair of blocks whose sizes allow a match becomes a unit, so memory stays
-    bounded and all its pairs are still seen.
+def likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` isn't among the members, before a join decides.
+
+    The members' ids set bits in a bitmap of fixed size, which every task gets.  The more
+    members there are, the more other documents pass.
     """
-    spark = members.sparkSession
-    units = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
-    sizes = members.groupBy("cluster", "n_shingles").agg(F.count("*").alias("docs"))
-    total = sizes.groupBy("cluster").agg(F.sum(F.col("docs") * F.col("n_shingles")).alias("volume"))
-    blocks = F.ceil(F.col("volume") * 2 / F.lit(UNIT_SHINGLES)).cast("int")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    marks = members.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, found in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).collect():
+        bits[(part - 1) * len(found) : part * len(found)] = np.frombuffer(bytes(found), np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for slots in batches:
+            at = slots.to_numpy() - 1
+            yield pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.where(F.arrow_udf(passes, "boolean")(slot))
+
+
+def _units(members: DataFrame, volume: Column, limit: int) -> DataFrame:
+    """Where each member of a cluster is compared: ``doc_id``, ``cluster``, ``large`` and ``pairs`` of blocks.
+
+    Small clusters share a unit of work.  A cluster above the limit is cut into blocks,
+    and each pair of blocks becomes a unit, so memory stays bounded and all pairs are seen.
+    """
+    units = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    total = members.groupBy("cluster").agg(F.sum(volume).alias("volume"), F.count("*").alias("docs")).where("docs > 1")
+    blocks = F.when(F.col("volume") > limit, F.ceil(F.col("volume") * 2 / F.lit(limit))).otherwise(1).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
     )
     small = F.array(F.struct(F.lit(-1).alias("i"), F.pmod(F.xxhash64("cluster"), F.lit(units)).cast("int").alias("j")))
-    placed = (
-        members.join(total.select("cluster", blocks.alias("blocks")), "cluster")
-        .withColumn("pair", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(small)))
-        .select("doc_id", "text", "cluster", F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1).alias("large"), "pair.i", "pair.j")
-    )
+    placed = members.join(total.select("cluster", blocks.alias("blocks")), "cluster")
+    several = F.col("blocks") > 1
+    return stored(placed.select("doc_id", "cluster", F.when(several, F.col("cluster")).otherwise(-1).alias("large"), F.when(several, pairs).otherwise(small).alias("pairs")))[0]
+
+
+def _by_cluster(table: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
+    """The rows of a unit sorted by cluster, and the range of each cluster."""
+    table = table.combine_chunks().sort_by("cluster")
+    cuts = (np.flatnonzero(np.diff(table.column("cluster").to_numpy())) + 1).tolist()
+    return table, list(zip([0, *cuts], [*cuts, table.num_rows]))
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.Table:
+    left, right = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+
+def sketched_links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect documents of a cluster wherever their whole sketches allow similarity.
+
+    A sketch has about one bit for each shingle, a small part of the text's size, and a
+    power of two in width, so a wider one folds onto a narrower.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            hashes, first = shingle_sets(part.column("text"), words)
+            code = mix(hashes + np.uint64(99))
+            bits = []
+            for a, b in zip(first[:-1], first[1:]):
+                width = 1 << max(6, int(b - a - 1).bit_length())
+                bits.append(np.packbits(np.bincount((code[a:b] & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).tobytes())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(bits, pa.binary())], names=["doc_id", "size", "bits"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        table, ranges = _by_cluster(table)
+        ids, sizes, bits = table.column("doc_id").to_numpy(), table.column("size").to_numpy(), table.column("bits").to_pylist()
+        links = []
+        for lo, hi in ranges:
+            rows = lo + np.argsort(sizes[lo:hi], kind="stable")
+            widths = np.array([len(bits[i]) for i in rows])
+            for width in np.unique(widths):
+                level = rows[(widths == width) | (widths == 2 * width)]
+                whole = [np.frombuffer(bits[i], np.uint64) for i in level]
+                folded = np.stack([w if len(w) * 8 == width else w[: len(w) // 2] ^ w[len(w) // 2 :] for w in whole])
+                links += _connect(ids[level], sizes[level], folded, percent)
+        return _link_table(links)
+
+    placed = _units(members, F.lit(1), UNIT_SKETCHES)
+    sketches = likely_members(texts, placed).mapInArrow(sketch, "doc_id long, size long, bits binary")
+    rows = sketches.join(placed, "doc_id").withColumn("pair", F.explode("pairs")).select("doc_id", "size", "bits", "cluster", "large", "pair.i", "pair.j")
+    return rows.groupBy("large", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def verified_links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between similar documents of one cluster, verified on the full sets.
+
+    ``texts``: doc_id, text.  ``members``: doc_id, cluster, n_shingles.
+    """
+    units = _units(members, F.col("n_shingles"), UNIT_SHINGLES)
+    placed = likely_members(texts, units).join(units, "doc_id").withColumn("pair", F.explode("pairs"))
+    placed = placed.select("doc_id", "text", "cluster", "large", "pair.i", "pair.j")
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("cluster")
-        ids, cluster = table.column("doc_id").to_numpy(), table.column("cluster").to_numpy()
+        table, ranges = _by_cluster(table)
+        ids = table.column("doc_id").to_numpy()
         hashes, first = shingle_sets(table.column("text"), words)
-        cuts = np.flatnonzero(np.diff(cluster)) + 1
         links = []
-        for lo, hi in zip([0, *cuts], [*cuts, len(ids)]):
+        for lo, hi in ranges:
             if hi - lo > 1:
                 links += similar_links(ids[lo:hi], hashes[first[lo] : first[hi]], first[lo : hi + 1] - first[lo], percent)
-        left, right = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+        return _link_table(links)
 
     return placed.groupBy("large", "i", "j").applyInArrow(verify, "a long, b long")
 
@@ -239,21 +323,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     several texts.  Null and blank texts have no shingles and link with nothing, and
     rows without an id have no component.  Other columns are ignored.
     """
-    digests = cut_lineage(set_digests(docs, doc_id, text, words))
+    digests, _ = stored(set_digests(docs, doc_id, text, words))
     docs = docs.where(F.col(doc_id).isNotNull())
     full = digests.where("n_shingles > 0 and doc_id is not null")
     same = full.groupBy("n_shingles", "high", "low").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies")).where("copies > 1")
-    copies = cut_lineage(full.join(same, ["n_shingles", "high", "low"]).select(F.col("doc_id").alias("a"), "b").where("a != b").distinct())
+    copies, _ = stored(full.join(same, ["n_shingles", "high", "low"]).select(F.col("doc_id").alias("a"), "b").where("a != b").distinct())
     links = candidate_links(docs, doc_id, text, words, percent)
     # One document stands for all with an equal set.
     stand_in = copies.withColumnRenamed("b", "rep")
     links = links.join(stand_in, "a", "left").select(F.coalesce("rep", "a").alias("a"), "b")
     links = links.join(stand_in.withColumnRenamed("a", "b"), "b", "left").select("a", F.coalesce("rep", "b").alias("b"))
-    clusters = connected_components(links, "a", "b").withColumnsRenamed({"node": "doc_id", "component": "cluster"})
-    clusters = clusters.join(digests.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    sizes = digests.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = verified_links(texts.join(clusters, "doc_id"), words, percent)
-    groups = connected_components(found.union(copies.select("a", "b")), "a", "b")
+    for compare in (sketched_links, verified_links):
+        clusters = connected_components(links, "a", "b").withColumnsRenamed({"node": "doc_id", "component": "cluster"})
+        links = compare(texts, clusters.join(sizes, "doc_id"), words, percent)
+    groups = connected_components(links.union(copies.select("a", "b")), "a", "b")
     return digests.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from triagekit.llm.hashing import slices
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 24
 WORDS_AT_ONCE = 2000
 
 
