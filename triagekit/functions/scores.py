@@ -23,12 +23,15 @@ def logit(p: Column) -> Column:
 
 
 def prior_adjust(p: Column, pi_train: float | Column, pi_deploy: float | Column) -> Column:
-    """Label-shift correction: multiply the odds of p by odds(deploy) / odds(train)."""
+    """Label-shift correction: multiply the odds of p by odds(deploy) / odds(train).
+
+    NULL and NaN stay as they are, so that later checks still see them.
+    """
     pt = pi_train if isinstance(pi_train, Column) else F.lit(float(pi_train))
     pd_ = pi_deploy if isinstance(pi_deploy, Column) else F.lit(float(pi_deploy))
     clipped = F.least(F.greatest(p, F.lit(PROB_EPS)), F.lit(1.0 - PROB_EPS))
     odds = clipped / (F.lit(1.0) - clipped) * (pd_ / (F.lit(1.0) - pd_)) / (pt / (F.lit(1.0) - pt))
-    return odds / (F.lit(1.0) + odds)
+    return F.when(p.isNull() | F.isnan(p), p).otherwise(odds / (F.lit(1.0) + odds))
 
 
 def formula_score(amount: Column, event_type: Column) -> Column:

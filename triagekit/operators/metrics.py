@@ -108,6 +108,8 @@ def threshold_counts(
         splits = [float("-inf"), *splits]
     if splits[-1] != float("inf"):
         splits = [*splits, float("inf")]
+    if len(splits) == 2:  # only infinite thresholds; buckets need an inner edge
+        splits = [splits[0], 0.0, splits[1]]
     hist = df.groupBy(score_col).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)), F.lit(0)).alias("pos"),

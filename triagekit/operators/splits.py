@@ -59,8 +59,8 @@ def collect_cutoffs(cutoffs: DataFrame):
 def split_column(t1, t2, time_col: str = "event_time"):
     """train before t1, valid in [t1, t2), test from t2; NULL time is in no split."""
     t = F.col(time_col)
-    lit1 = F.lit(t1).cast("timestamp_ntz")
-    lit2 = F.lit(t2).cast("timestamp_ntz")
+    # From text, so that the session's time zone plays no part.
+    lit1, lit2 = (F.lit(x.isoformat(sep=" ")).cast("timestamp_ntz") for x in (t1, t2))
     return F.when(t < lit1, "train").when(t < lit2, "valid").when(t >= lit2, "test")
 
 

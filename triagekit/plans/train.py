@@ -109,9 +109,9 @@ def save_linear(spark: SparkSession, fit: LinearFit, path: str) -> None:
     spark.createDataFrame([(k, v) for k, v in fit.medians.items()], "feature string, median double").write.parquet(
         f"{path}/medians"
     )
-    spark.createDataFrame([(k, m, s) for k, (m, s) in fit.scaling.items()], "feature string, mean double, scale double").write.parquet(
-        f"{path}/scaling"
-    )
+    # A table has no row order: the position says which coefficient belongs to a feature.
+    scaling = [(i, k, *fit.scaling[k]) for i, k in enumerate(fit.features)]
+    spark.createDataFrame(scaling, "position int, feature string, mean double, scale double").write.parquet(f"{path}/scaling")
     fit.model.write().save(f"{path}/logistic")
     if fit.isotonic is not None:
         fit.isotonic.write().save(f"{path}/isotonic")
@@ -123,7 +123,7 @@ def save_linear(spark: SparkSession, fit: LinearFit, path: str) -> None:
 
 def load_linear(spark: SparkSession, path: str) -> LinearFit:
     med_rows = spark.read.parquet(f"{path}/medians").collect()
-    scale_rows = spark.read.parquet(f"{path}/scaling").collect()
+    scale_rows = spark.read.parquet(f"{path}/scaling").orderBy("position").collect()
     features = [r["feature"] for r in scale_rows]
     model = LogisticRegressionModel.load(f"{path}/logistic")
     cal = spark.read.parquet(f"{path}/calibration").first()

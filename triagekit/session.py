@@ -40,7 +40,8 @@ def workspace_root(spark: SparkSession) -> str:
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so outputs of two inputs never mix."""
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:8]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:8]
     return f"{base}-{digest}"
 
 
