@@ -24,6 +24,7 @@ MAX_TERMS = 4_096
 LEAST_Z = 5.0
 NEIGHBOURS = 25
 BLOCK = 64
+FIRST_BLOCKS = 128  # searched at once; each further step takes twice as many
 PRIOR_WEIGHT = 1.0
 
 
@@ -68,18 +69,27 @@ class ExampleIndex:
         """The ``k`` examples of the largest cosine above 0 (ties: first in the index), and those cosines."""
         bound = weights @ self.most[terms]
         found, score, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(found) == k and bound[block] < least - 1e-9):
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                part = slice(self.cuts[term, block], self.cuts[term, block + 1])
-                sums[self.example[part] - block * BLOCK] += weight * self.weight[part]
+        blocks = np.argsort(-bound, kind="stable")
+        blocks = blocks[bound[blocks] > 0]
+        at, step = 0, FIRST_BLOCKS
+        while at < len(blocks):
+            group = blocks[at : at + step]
+            if len(found) == k:
+                group = group[bound[group] >= least - 1e-9]
+                if not len(group):
+                    break
+            # Postings of all these terms in all these blocks, term by term.
+            starts, ends = self.cuts[np.ix_(terms, group)].ravel(), self.cuts[np.ix_(terms, group + 1)].ravel()
+            sizes = ends - starts
+            part = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            place = np.repeat(np.tile(np.arange(len(group)), len(terms)), sizes) * BLOCK + self.example[part] % BLOCK
+            sums = np.bincount(place, np.repeat(np.repeat(weights, len(group)), sizes) * self.weight[part], len(group) * BLOCK)
             hit = np.flatnonzero(sums > 0)
-            found, score = np.append(found, hit + block * BLOCK), np.append(score, sums[hit])
+            found, score = np.append(found, group[hit // BLOCK] * BLOCK + hit % BLOCK), np.append(score, sums[hit])
             best = np.lexsort((found, -np.round(score, 9)))[:k]
             found, score = found[best], score[best]
             least = score[-1] if len(found) else 0.0
+            at, step = at + step, step * 2
         return found, score
 
     def score(self, found: np.ndarray, cosine: np.ndarray) -> float:
@@ -126,6 +136,8 @@ def fit_examples(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
             )
 
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    # A limit leaves one partition; its texts are read by all tasks again.
+    sample = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
     sample.persist()
     try:
         total = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
