@@ -15,6 +15,15 @@ def test_double_text_matches_plain_decimal(spark):
     assert got == ["181.0", "10000000.0", "12345678.9", "-1.0", "0.1", "0.0001", "123456789012.34", "-0.00000015", None]
 
 
+def test_double_text_of_extreme_values(spark):
+    vals = [1e23, 1e38, -1.5e300, 5e-324, 2.5e-40, 1.7976931348623157e308]
+    df = spark.createDataFrame([(v,) for v in vals], "v double").coalesce(1)
+    got = [r[0] for r in df.select(double_text(F.col("v"))).collect()]
+    assert [float(t) for t in got] == vals
+    assert got[:2] == ["1" + "0" * 23 + ".0", "1" + "0" * 38 + ".0"]
+    assert not any("E" in t for t in got)
+
+
 def test_fingerprint_skips_nulls_and_ignores_labels(spark):
     # Two records that differ only in the label, and one with a NULL field (made up for the test).
     rows = [(1, "PAYMENT", 181.0, 0), (1, "PAYMENT", 181.0, 1), (1, None, 181.0, 0)]

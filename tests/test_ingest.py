@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from triagekit.operators.sampling import seeded_sample
 from triagekit.plans.ingest import ingest_feed, resolve_feed_headers
@@ -91,3 +92,10 @@ def test_legacy_step_out_of_int_range_fails(spark):
                                     "is_fraud int, is_flagged_fraud int")
     with pytest.raises(Exception):
         canonical_events(df).collect()
+
+
+def test_event_ids_do_not_depend_on_the_feed_types(spark, small_dir):
+    raw = read_table(spark, small_dir, "transfers").where("amount = floor(amount) and amount < 1e9")
+    whole = raw.withColumn("amount", F.col("amount").cast("long")).withColumn("step", F.col("step").cast("string"))
+    ids = [sorted(r[0] for r in canonical_events(df).select("event_id").collect()) for df in (raw, whole)]
+    assert ids[0] and ids[0] == ids[1]

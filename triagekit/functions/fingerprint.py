@@ -30,27 +30,22 @@ def double_text(c: Column) -> Column:
     same value, never an exponent, and at least one digit after the point
     (``181.0``, ``10000000.0``, ``12345678.9``, ``-1.0``).
 
-    Spark already prints the shortest digits; only its exponent form
-    (``1.23456789E7``) is rewritten, through a decimal built from those digits.
+    Spark already prints the shortest digits; in its exponent form
+    (``1.23456789E7``) only the point is moved.
     """
-    s = c.cast("string")
-    big = F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
-    mid = _trim_zeros(c.try_cast("decimal(38,18)").cast("string"))
-    small = _trim_zeros(c.try_cast("decimal(38,37)").cast("string"))
-    a = F.abs(c)
-    # Spark prints plain digits for 1e-3 <= |v| < 1e7 (and zero, NaN, infinities).
-    plain = ((a >= F.lit(1e-3)) & (a < F.lit(1e7))) | (a == 0) | F.isnan(c) | (a == float("inf"))
-    return (
-        F.when(plain, s)
-        .when(a >= F.lit(1e20), big)
-        .when(a >= F.lit(1.0), mid)
-        .otherwise(small)
-    )
-
-
-def _trim_zeros(text: Column) -> Column:
-    """Drop trailing zeros after the point, keeping at least one digit."""
-    return F.regexp_replace(text, "(\\.[0-9]*?[0-9])0+$", "$1")
+    plain = c.cast("string")
+    # Older Java versions print a few doubles with more digits than they need.
+    short = F.format_string("%.14E", c)
+    s = F.when(short.try_cast("double") == c, short).otherwise(plain)
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    # The first digit stands before the point; shortest digits never end in 0.
+    digits = F.rtrim(F.translate(F.substring_index(s, "E", 1), "-.", ""), F.lit("0"))
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(~plain.contains("E"), plain).when(exponent >= 0, large).otherwise(small)
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.functions.calendar import day_index, hour_of_day, step_to_time
-from triagekit.functions.fingerprint import FINGERPRINT_FIELDS, event_fingerprint
 from triagekit.functions.transforms import amount_over_balance, log_amount, non_positive_flag, type_indicators
 from triagekit.operators.profiles import first_events, null_counts, table_profile, top_values
 from triagekit.operators.sampling import seeded_sample
 from triagekit.session import run_path
-from triagekit.sources.feeds import canonical_events, header_table, read_feed, resolve_headers
+from triagekit.sources.feeds import canonical_events, header_table, read_feed, record_fingerprint, resolve_headers
 from triagekit.sources.tables import feed_events, read_table, table_path, write_layer
 
 log = logging.getLogger(__name__)
@@ -191,10 +190,8 @@ def event_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids of the transfer feed next to the source fields they hash."""
     raw = read_table(spark, data_dir, "transfers")
     m = resolve_headers(raw.columns)
-    schema = {f.name: f.dataType for f in raw.schema.fields}
-    fp = event_fingerprint([(F.col(m[f]), schema[m[f]]) for f in FINGERPRINT_FIELDS])
     return raw.select(
-        fp.alias("event_id"),
+        record_fingerprint(raw).alias("event_id"),
         F.col(m["step"]).cast("int").alias("step"),
         F.col(m["type"]).alias("type"),
         F.col(m["amount"]).alias("amount"),

@@ -9,8 +9,9 @@ deduplicated, and a value that cannot be cast stops the job (ANSI casts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagekit.functions.calendar import step_to_time
 from triagekit.functions.fingerprint import FINGERPRINT_FIELDS, event_fingerprint
@@ -95,15 +96,21 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", **options: s
     return reader.load(path)
 
 
+def record_fingerprint(raw: DataFrame) -> Column:
+    """The event id of a feed's records.  Values take the canonical column types
+    first, so a record has one id whatever types its feed came in."""
+    m = resolve_headers(raw.columns)
+    types = {f: T.DoubleType() for f in FINGERPRINT_FIELDS} | {"step": T.IntegerType()}
+    types |= {f: T.StringType() for f in ("type", "name_orig", "name_dest")}
+    return event_fingerprint([(F.col(f"`{m[f]}`").cast(types[f]), types[f]) for f in FINGERPRINT_FIELDS])
+
+
 def canonical_events(raw: DataFrame) -> DataFrame:
     """The 13-column canonical event table, one row per raw row."""
-    m = resolve_headers(raw.columns)
-    schema = {f.name: f.dataType for f in raw.schema.fields}
-    src = {field: F.col(f"`{header}`") for field, header in m.items()}
-    fingerprint = event_fingerprint([(src[f], schema[m[f]]) for f in FINGERPRINT_FIELDS])
+    src = {field: F.col(f"`{header}`") for field, header in resolve_headers(raw.columns).items()}
     step = src["step"].cast("int")
     return raw.select(
-        fingerprint.alias("event_id"),
+        record_fingerprint(raw).alias("event_id"),
         step.alias("step"),
         src["type"].cast("string").alias("event_type"),
         src["amount"].cast("double").alias("amount"),
