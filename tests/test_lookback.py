@@ -88,8 +88,8 @@ def test_later_events_change_no_earlier_feature(spark, small_dir):
 
 def test_features_do_not_depend_on_partitioning(spark, small_dir):
     ev = feed_events(spark, small_dir)
-    a = sorted(tuple(r) for r in model_table(ev.repartition(7)).drop("orig_time_since_last_s", "dest_time_since_last_s").collect())
-    b = sorted(tuple(r) for r in model_table(ev.coalesce(1)).drop("orig_time_since_last_s", "dest_time_since_last_s").collect())
+    a = sorted(tuple(r) for r in model_table(ev.repartition(7)).collect())
+    b = sorted(tuple(r) for r in model_table(ev.coalesce(1)).collect())
     assert a == b
 
 

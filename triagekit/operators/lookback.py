@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.calendar import time_micros
+from triagekit.session import fresh_path
+from triagekit.sources.tables import write_layer
 
 HOUR_US = 3_600_000_000
 # Amounts are summed in this decimal type and reported as doubles.
@@ -33,17 +35,18 @@ ROW_ID = "__rid"
 TIME_US = "__us"
 
 
-def with_row_keys(events: DataFrame) -> DataFrame:
-    """Add the microsecond clock and a row id.
+def with_row_keys(events: DataFrame, numbered: bool = True) -> DataFrame:
+    """Add the microsecond clock and, with ``numbered``, a row id.
 
-    The row id only breaks ties between exact repeats (which are
-    interchangeable).  It is taken straight after the scan, whose partitions and
-    row order are fixed by the input files, so every branch of a plan that reads
-    the same input sees the same ids.
+    The row id breaks ties between repeats when gaps are computed.  Rows are
+    stored with it, because several branches of a plan meet by it and a recomputed
+    id need not be the same.
     """
-    return events.withColumn(TIME_US, time_micros(F.col("event_time"))).withColumn(
-        ROW_ID, F.monotonically_increasing_id()
-    )
+    clocked = events.withColumn(TIME_US, time_micros(F.col("event_time")))
+    if not numbered:
+        return clocked
+    rows = clocked.withColumn(ROW_ID, F.monotonically_increasing_id())
+    return write_layer(rows, fresh_path(events.sparkSession, "numbered_rows"))
 
 
 def key_time_aggregates(rows: DataFrame, keys: Sequence[str], with_sum: bool, with_first: bool) -> DataFrame:
