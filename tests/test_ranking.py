@@ -43,7 +43,7 @@ def test_strict_topk_fixture(scored, k, flagged, cost):
 
 def test_strict_topk_large_path_matches(scored):
     small = sorted(tuple(r) for r in strict_topk_rows(scored, "score", 3).collect())
-    large = sorted(tuple(r) for r in strict_topk_rows(scored, "score", 3, window_row_limit=2).collect())
+    large = sorted(tuple(r) for r in strict_topk_rows(scored, "score", 3).collect())
     assert small == large
 
 
@@ -103,12 +103,11 @@ def test_average_precision_is_invariant_to_monotone_maps(scored):
     assert a == pytest.approx(b)
 
 
-@pytest.mark.parametrize("limit", [ordered.WINDOW_ROW_LIMIT, 5])
-def test_exact_quantiles_match_numpy(spark, limit):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.round(rng.normal(size=300), 2)
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    got = {r["q_index"]: r["value"] for r in exact_quantiles(df, "v", 20, window_row_limit=limit).collect()}
+    got = {r["q_index"]: r["value"] for r in exact_quantiles(df, "v", 20).collect()}
     for a in range(21):
         assert got[a] == pytest.approx(np.quantile(vals, a / 20), abs=1e-12)
 
@@ -136,14 +135,13 @@ def test_approximate_percentiles_stay_within_rank_error(spark):
     assert row["n"] == n and row["max"] == vals.max()
 
 
-@pytest.mark.parametrize("limit", [ordered.WINDOW_ROW_LIMIT, 7])
-def test_grouped_exact_quantiles_match_numpy(spark, limit):
+def test_grouped_exact_quantiles_match_numpy(spark):
     # Three groups of different sizes, one with heavy ties (made up for the test).
     rng = np.random.default_rng(5)
     groups = {"a": np.round(rng.normal(size=120), 1), "b": np.round(rng.exponential(size=45), 2), "c": np.array([2.0] * 30 + [3.0])}
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r["g"], r["q_index"]): r["value"] for r in exact_quantiles(df, "v", 20, group=["g"], window_row_limit=limit).collect()}
+    got = {(r["g"], r["q_index"]): r["value"] for r in exact_quantiles(df, "v", 20, group=["g"]).collect()}
     for g, vals in groups.items():
         for a in range(21):
             assert got[(g, a)] == pytest.approx(np.quantile(vals, a / 20), abs=1e-12)

@@ -4,10 +4,9 @@ Three building blocks carry every ranking, curve and quantile in the library:
 
 ``cumulative``
     Running sums over rows in a global order (optionally per group).  Inputs are
-    histograms, so each (group, order key) appears once.  Up to
-    ``window_row_limit`` rows a plain window is used (its size is checked first);
-    beyond that the rows are range-partitioned, materialised, summed per range
-    partition, and each range adds the totals of the ranges before it.
+    histograms, so each (group, order key) appears once.  The rows are
+    range-partitioned, materialised, summed per range partition, and each range
+    adds the totals of the ranges before it.
 
 ``exact_quantiles``
     Interpolated quantiles ``x_j + (x_(j+1) - x_j) * r / m`` at positions
@@ -29,10 +28,6 @@ from pyspark.sql import functions as F
 
 from triagekit.session import cut_lineage
 
-# A window over at most this many rows may run in one task.
-WINDOW_ROW_LIMIT = 2_000_000
-# Rows per range partition on the large-input path.
-ROWS_PER_RANGE = 1_000_000
 # Copies produced per task when expanding counted rows.
 EXPAND_CHUNK = 100_000
 
@@ -60,35 +55,21 @@ def cumulative(
     order: Sequence[Column],
     sums: dict[str, Column],
     partition: Sequence[str] = (),
-    window_row_limit: int = WINDOW_ROW_LIMIT,
     totals: bool = False,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<name>`` of each expression in ``sums``,
     and with ``totals`` the group totals ``tot_<name>``.
 
-    ``(partition, order)`` must identify rows uniquely (histogram input).
-    ``row_bound`` is a known upper bound on the rows of ``df``; when it is
-    within the window limit the size check is skipped.
+    ``(partition, order)`` must identify rows uniquely (histogram input).  The
+    session's shuffle partitions set the number of ranges.
     """
     partition = list(partition)
     named = df
     for name, expr in sums.items():
         named = named.withColumn(f"__v_{name}", expr)
-    small = row_bound is not None and row_bound <= window_row_limit
-    n_rows = None if small else named.count()
-    if small or n_rows <= window_row_limit:
-        w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*partition)
-        out = named
-        for name in sums:
-            out = out.withColumn(f"cum_{name}", F.sum(f"__v_{name}").over(w))
-            if totals:
-                out = out.withColumn(f"tot_{name}", F.sum(f"__v_{name}").over(whole))
-        return out.drop(*[f"__v_{n}" for n in sums])
-
-    n_parts = max(2, -(-n_rows // ROWS_PER_RANGE))
-    ranged = named.repartitionByRange(n_parts, *[F.col(p) for p in partition], *order)
+    # Stored once: choosing the range bounds and filling the ranges both read these rows.
+    named = cut_lineage(named)
+    ranged = named.repartitionByRange(*[F.col(p) for p in partition], *order)
     ranged = cut_lineage(ranged.withColumn("__part", F.spark_partition_id()))
     part_totals = ranged.groupBy("__part", *partition).agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums])
     w_off = Window.partitionBy(*partition).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,8 +80,7 @@ def cumulative(
         *[F.coalesce(F.sum(f"__t_{n}").over(w_off), F.lit(0)).alias(f"__o_{n}") for n in sums],
         *([F.sum(f"__t_{n}").over(w_all).alias(f"tot_{n}") for n in sums] if totals else []),
     )
-    # One row per (range partition, group): bounded by the partition count times groups.
-    joined = _null_safe_join(ranged, F.broadcast(offsets), ["__part", *partition])
+    joined = _null_safe_join(ranged, offsets, ["__part", *partition])
     w = (
         Window.partitionBy("__part", *partition)
         .orderBy(*order)
@@ -133,8 +113,6 @@ def exact_quantiles(
     numerators: Sequence[int] | None = None,
     group: Sequence[str] = (),
     integral: bool = False,
-    window_row_limit: int = WINDOW_ROW_LIMIT,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Quantiles a/m of ``value_col`` per group, for a in ``numerators``
     (default 0 .. m).  Rows with a NULL value are ignored.
@@ -146,7 +124,7 @@ def exact_quantiles(
     group = list(group)
     hist = df.where(F.col(value_col).isNotNull()).groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("__n"))
     cum = cumulative(
-        hist, [F.col(value_col).asc()], {"n": F.col("__n")}, group, window_row_limit, totals=True, row_bound=row_bound
+        hist, [F.col(value_col).asc()], {"n": F.col("__n")}, group, totals=True
     )
     mm = F.lit(int(m)).cast("long")
     before = (F.col("cum_n") - F.col("__n")).cast("long")

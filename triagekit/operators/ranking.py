@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.scores import check_budget_fraction
-from triagekit.operators.ordered import WINDOW_ROW_LIMIT, cumulative, expand_counts
+from triagekit.operators.ordered import cumulative, expand_counts
 
 DEFAULT_TIES = ("event_time", "event_id")
 
@@ -50,17 +50,14 @@ def ranked_histogram(
     sel: DataFrame,
     score_col: str,
     tie_cols: Sequence[str] = DEFAULT_TIES,
-    window_row_limit: int = WINDOW_ROW_LIMIT,
-    row_bound: int | None = None,
 ) -> DataFrame:
-    """Distinct rows of ``sel`` with ``copies`` and ``before`` (rows ranked ahead).
-    ``row_bound`` is the selection's row count when already known."""
+    """Distinct rows of ``sel`` with ``copies`` and ``before`` (rows ranked ahead)."""
     tie_cols = [c for c in tie_cols if c != score_col]
     rest = [c for c in sel.columns if c != score_col and c not in tie_cols]
     keys = [score_col, *tie_cols, *rest]
     hist = sel.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     order = [F.col(score_col).desc(), *[F.col(c).asc() for c in tie_cols], *[F.col(c).asc_nulls_first() for c in rest]]
-    cum = cumulative(hist, order, {"rows": F.col("copies")}, (), window_row_limit, row_bound=row_bound)
+    cum = cumulative(hist, order, {"rows": F.col("copies")})
     return cum.withColumn("before", F.col("cum_rows") - F.col("copies")).drop("cum_rows")
 
 
@@ -69,11 +66,9 @@ def strict_topk_rows(
     score_col: str,
     k: int,
     tie_cols: Sequence[str] = DEFAULT_TIES,
-    window_row_limit: int = WINDOW_ROW_LIMIT,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Every selected row with ``rank`` (1 = first in order) and ``flag``."""
-    hist = ranked_histogram(sel, score_col, tie_cols, window_row_limit, row_bound)
+    hist = ranked_histogram(sel, score_col, tie_cols)
     rows = expand_counts(hist, "copies", "__copy")
     rank = (F.col("before") + F.col("__copy") + 1).cast("long")
     out = rows.withColumn("rank", rank).withColumn("flag", (rank <= F.lit(int(k))).cast("int"))
@@ -85,15 +80,13 @@ def strict_topk_head(
     score_col: str,
     k: int,
     tie_cols: Sequence[str] = DEFAULT_TIES,
-    window_row_limit: int = WINDOW_ROW_LIMIT,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Only the first k rows in rank order, with ``rank`` 1 .. k.
 
     Distinct rows ranked entirely after the cut are dropped before their copies
     are expanded, so only about k rows are produced.
     """
-    hist = ranked_histogram(sel, score_col, tie_cols, window_row_limit, row_bound).where(F.col("before") < F.lit(int(k)))
+    hist = ranked_histogram(sel, score_col, tie_cols).where(F.col("before") < F.lit(int(k)))
     rows = expand_counts(hist, "copies", "__copy")
     rank = (F.col("before") + F.col("__copy") + 1).cast("long")
     return rows.withColumn("rank", rank).where(F.col("rank") <= F.lit(int(k))).select(*sel.columns, "rank")
@@ -131,15 +124,14 @@ def strict_topk_counts(hist: DataFrame, score_col: str, label_col: str, ks: Sequ
     ]
 
 
-def score_histogram(sel: DataFrame, score_col: str, label_col: str, group: Sequence[str] = (),
-                    row_bound: int | None = None) -> DataFrame:
+def score_histogram(sel: DataFrame, score_col: str, label_col: str, group: Sequence[str] = ()) -> DataFrame:
     """Per distinct score (and group): rows and positives, with cumulative sums
     from the highest score down (``cum_n``, ``cum_pos``)."""
     hist = sel.groupBy(*group, score_col).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)), F.lit(0)).alias("pos"),
     )
-    return cumulative(hist, [F.col(score_col).desc()], {"n": F.col("n"), "pos": F.col("pos")}, group, row_bound=row_bound)
+    return cumulative(hist, [F.col(score_col).desc()], {"n": F.col("n"), "pos": F.col("pos")}, group)
 
 
 def ties_topk_counts(score_hist: DataFrame, score_col: str, ks: Sequence[int], total_pos: int, n: int) -> list[dict]:
