@@ -16,7 +16,9 @@ from triagekit.session import fresh_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that pass the quality rules."""
     judged = quality_rules.judged(docs.withColumn("__all", F.struct(*docs.columns)).select("__all", "text"))
-    return judged.where("quality.kept").select("__all.*")
+    # The row number keeps the verdict out of the filter, which would evaluate its parts many times.
+    numbered = judged.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.where("quality.kept and __row >= 0").select("__all.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
