@@ -45,6 +45,21 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<script>x</script>") == ""
 
 
+PARAGRAPHS = [f"This is the {n} part of the story, and it says in plain words what they have seen on the way to the town." for n in ("first", "second", "third")]
+STORY = "".join(f"<p>{x}</p>" for x in PARAGRAPHS)
+
+
+def test_main_text_outside_articles():
+    links = "<ul><li><a href=x>One more page of the site</a><li><a href=y>And another one</a></ul>"
+    listing = "<p>" + "kettle 40 | saucer 12 | teapot 31 | " * 8 + "</p>"
+    assert main_text.main_text(f"{links}<div>{STORY}</div>{links}{listing}") == "\n".join(PARAGRAPHS)
+    teaser = "<article><a href=z>Read this next</a></article>"
+    assert main_text.main_text(f"<div>{STORY}</div>{teaser}") == "\n".join(PARAGRAPHS)
+    teaser = "<article><h2>Next</h2><p>The harbour in the winter, and what it is like to be there at the end of the year.</p></article>"
+    assert main_text.main_text(f"<div>{STORY}</div>{teaser}").startswith("\n".join(PARAGRAPHS))
+    assert main_text.main_text(f"<article><h1><a href=t>Title</a></h1>{STORY}{links}</article>") == "\n".join(["Title", *PARAGRAPHS])
+
+
 def test_fingerprints(spark, odd_docs):
     prints = spot_signatures.fingerprinted(odd_docs)
     rows = {r.doc_id: r.fingerprint for r in prints.collect()}

@@ -1,8 +1,9 @@
 """Main text of web pages, by two passes of block rules.
 
 A page is cut into blocks at its block-level tags.  The first pass judges each block
-by its length, its share of stop words and its share of link text, and by what the
-markup says about its surroundings.  Short blocks that stay open take the verdict
+by its length, its share of stop words and its share of link text.  Side elements
+such as navigation are left out; an article element is a hint in favour of its blocks,
+unless most of the running text stands elsewhere, as with a teaser.  Short blocks that stay open take the verdict
 of the nearest decided blocks in the second pass.
 """
 
@@ -21,6 +22,7 @@ from triagekit.llm.quality_rules import STOP_WORDS
 GOOD, BAD, OPEN = 1, -1, 0
 SHORT_CHARS = 70
 LONG_CHARS = 200
+MOST_LINKS = 0.35
 
 _STOP = frozenset(STOP_WORDS)
 _UNSHOWN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title"
@@ -50,7 +52,7 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     blocks, pieces, linked = [], [], 0
     stack: list[tuple[str, bool, bool]] = []
     article = aside = False
-    in_link, at = False, 0
+    in_link, in_title, at = False, False, 0
 
     def flush() -> None:
         nonlocal pieces, linked
@@ -64,7 +66,8 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         if raw:
             raw = html.unescape(raw)
             pieces.append(raw)
-            linked += len(raw.strip()) if in_link else 0
+            # An article's title often links to the article itself.
+            linked += len(raw.strip()) if in_link and not in_title else 0
 
     for found in _TOKEN.finditer(page):
         add(page[at : found.start()])
@@ -78,7 +81,7 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
                 pieces.append(" ")
             continue
         flush()
-        in_link = False
+        in_link, in_title = False, article and tag == "h1" and not found[2]
         if tag not in _NESTED or found[4].endswith("/"):
             continue
         if not found[2]:
@@ -95,13 +98,14 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     return blocks
 
 
-def _first_pass(text: str, linked: int, article: bool, aside: bool, has_article: bool) -> int:
-    links = linked / len(text)
-    if aside or (has_article and not article):
-        return BAD
-    if article:
-        return GOOD if links < 0.5 else OPEN
-    if links > 0.35:
+def _is_running(text: str, linked: int) -> bool:
+    """Whether a block is long enough, and free enough of links, to be a paragraph."""
+    return len(text) >= SHORT_CHARS and linked <= MOST_LINKS * len(text)
+
+
+def _by_text(text: str, linked: int) -> int:
+    """The verdict by length, links and stop words alone."""
+    if linked > MOST_LINKS * len(text):
         return BAD
     if len(text) < SHORT_CHARS:
         return BAD if linked else OPEN
@@ -112,18 +116,33 @@ def _first_pass(text: str, linked: int, article: bool, aside: bool, has_article:
     return OPEN if stop >= 0.1 or len(text) < LONG_CHARS else BAD
 
 
+def _articles_lead(blocks: list[tuple[str, int, bool, bool]]) -> bool:
+    """Whether articles hold at least half of the running text, so that they are no mere teasers."""
+    running = [(len(text), article) for text, linked, article, aside in blocks if not aside and _is_running(text, linked)]
+    return 2 * sum(n for n, article in running if article) >= sum(n for n, _ in running)
+
+
+def _first_pass(text: str, linked: int, hint: bool, aside: bool) -> int:
+    if aside:
+        return BAD
+    verdict = _by_text(text, linked)
+    # The hint makes up for few stop words or little text, but not for many links.
+    return min(GOOD, verdict + 1) if hint and linked <= MOST_LINKS * len(text) else verdict
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by line breaks.  Null, empty and textless pages give an empty text."""
     blocks = page_blocks(page or "")
-    has_article = any(b[2] and not b[3] for b in blocks)
-    first = [_first_pass(*b, has_article) for b in blocks]
+    lead = _articles_lead(blocks)
+    first = [_first_pass(text, linked, lead and article, aside) for text, linked, article, aside in blocks]
     decided = [i for i, x in enumerate(first) if x != OPEN]
     kept, left = [], -1
     for i, verdict in enumerate(first):
         if verdict == OPEN:
             before = decided[left] if left >= 0 else None
             after = decided[left + 1] if left + 1 < len(decided) else None
-            near = [j for j in (before, after) if j is not None]
+            # A side element next to an article says nothing about the article's first or last block.
+            near = [j for j in (before, after) if j is not None and not (lead and blocks[i][2] and blocks[j][3])]
             # The nearer neighbour decides; at equal distance both must be good.
             least = min((abs(i - j) for j in near), default=0)
             verdict = min((first[j] for j in near if abs(i - j) == least), default=GOOD)
