@@ -60,6 +60,20 @@ def test_main_text_outside_articles():
     assert main_text.main_text(f"<article><h1><a href=t>Title</a></h1>{STORY}{links}</article>") == "\n".join(["Title", *PARAGRAPHS])
 
 
+def test_main_text_in_wrappers_with_side_names():
+    want = "\n".join(PARAGRAPHS)
+    side = "<div class='sidebar'><p>What the others of the town have read in this week, and what they say.</p></div>"
+    thread = f"<div class='comments'>{STORY.replace('story', 'reply') * 3}</div>"
+    for wrapper in ('div class="content has-sidebar"', 'div id="header-and-body"', "form action=x", "div class='has-comments'"):
+        end = f"</{wrapper.split()[0]}>"
+        for body in (STORY, f"<article>{STORY}</article>"):
+            assert main_text.main_text(f"<{wrapper}>{body}{side}{end}") == want
+            assert main_text.main_text(f"<{wrapper}>{body}{thread}{end}{side}") == want
+    assert main_text.main_text(f"<div class='has-sidebar'><article>{STORY}</article></div>{thread}") == want
+    assert main_text.main_text("<div class='has-sidebar'><article><p>Short.</article></div>") == "Short."
+    assert main_text.main_text(f"<div class='ad'><p>{PARAGRAPHS[0]}</div><article><p>Short.</article>") == "Short."
+
+
 def test_fingerprints(spark, odd_docs):
     prints = spot_signatures.fingerprinted(odd_docs)
     rows = {r.doc_id: r.fingerprint for r in prints.collect()}

@@ -12,7 +12,9 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ _TOKEN = re.compile(
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _NESTED = frozenset("div section nav header footer aside form article main menu dialog ul ol table head figure details fieldset button".split())
-_ASIDE = frozenset("nav footer aside form menu dialog head button fieldset".split())
+_ASIDE = frozenset("nav footer aside menu dialog head button fieldset".split())
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert sidebar aside comment comments "
@@ -40,18 +42,70 @@ _ASIDE_NAMES = frozenset(
 )
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _ASIDE or (tag == "header" and not inside_article):
-        return True
-    names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(attributes)) if "=" in attributes else ""
-    return bool(names) and tag not in ("article", "main", "body") and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+_THREAD_NAMES = frozenset("comment comments reply replies respond disqus".split())
+
+
+@dataclass
+class _Mark:
+    """An element that its name, or being a form, marks as a side element; ``first`` to ``end`` are its blocks."""
+
+    parent: int
+    first: int
+    thread: bool
+    end: int = -1
+
+
+def _aside_names(tag: str, attributes: str) -> set[str]:
+    if "=" not in attributes or tag in ("article", "main", "body"):
+        return set()
+    names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(attributes))
+    return set(re.split(r"[^a-z]+", names.lower())) & _ASIDE_NAMES
+
+
+def _running(text: str, linked: int, article: bool, aside: bool) -> int:
+    """Characters of a block that count as running text: paragraphs, and in an article shorter lines too."""
+    return len(text) if not aside and (article or len(text) >= SHORT_CHARS) and linked <= MOST_LINKS * len(text) else 0
+
+
+def _side_marks(blocks: list[tuple[str, int, bool, bool]], inner: list[int], marks: list[_Mark]) -> list[bool]:
+    """Which marks hold: not those of wrappers around most of the page's running text, or around its article.
+
+    ``inner``: the innermost mark around each block, -1 for none.  A thread of comments
+    may be longer than the text that it follows, so it does not count as running text.
+    """
+    size = np.array([_running(*b) for b in blocks], np.int64)
+    in_article = np.array([b[2] and not b[3] for b in blocks], bool)
+    # The first running text that stands beside a mark, in one of the elements around it.
+    own = [len(blocks)] * (len(marks) + 1)
+    for i in np.flatnonzero(size)[::-1].tolist():
+        own[inner[i]] = i
+    beside: list[int] = []
+    for m in marks:
+        beside.append(min(own[m.parent], beside[m.parent] if m.parent >= 0 else len(blocks)))
+    opening = int(np.argmax(in_article)) if in_article.any() else -1
+    threads = [m.thread and not m.first <= opening < m.end and (opening >= 0 or beside[k] < m.first) for k, m in enumerate(marks)]
+    for m, thread in zip(marks, threads):
+        if thread:
+            size[m.first : m.end] = 0
+    text, article = np.append(0, np.cumsum(size)), np.append(0, np.cumsum(size * in_article))
+    leads = 4 * article[-1] >= text[-1]
+
+    def wraps(m: _Mark) -> bool:
+        held, of_article = text[m.end] - text[m.first], article[m.end] - article[m.first]
+        # Next to a very short article, one long advertisement is most of the text.
+        most = 2 * held > text[-1] and (of_article == article[-1] or held >= LONG_CHARS)
+        return most or (leads and 2 * of_article > article[-1])
+
+    return [thread or not wraps(m) for m, thread in zip(marks, threads)]
 
 
 def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Text blocks in page order: text, characters of it in links, inside an article, inside a side element."""
     blocks, pieces, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = []
-    article = aside = False
+    stack: list[tuple[str, bool, bool, int]] = []
+    marks: list[_Mark] = []
+    inner: list[int] = []
+    article, aside, mark = False, False, -1
     in_link, in_title, at = False, False, 0
 
     def flush() -> None:
@@ -59,6 +113,7 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         text = " ".join("".join(pieces).split())
         if text:
             blocks.append((text, linked, article, aside))
+            inner.append(mark)
         pieces, linked = [], 0
 
     def add(raw: str) -> None:
@@ -85,22 +140,30 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         if tag not in _NESTED or found[4].endswith("/"):
             continue
         if not found[2]:
-            stack.append((tag, article, aside))
+            stack.append((tag, article, aside, mark))
             article = article or tag in ("article", "main")
-            aside = aside or _is_aside(tag, found[4], article)
+            aside = aside or tag in _ASIDE or (tag == "header" and not article)
+            names = set() if aside else _aside_names(tag, found[4])
+            if names or (tag == "form" and not aside):
+                marks.append(_Mark(mark, len(blocks), not _THREAD_NAMES.isdisjoint(names)))
+                mark = len(marks) - 1
         elif any(s[0] == tag for s in stack):
             while True:
-                name, article, aside = stack.pop()
+                name, article, aside, outer = stack.pop()
+                while mark != outer:
+                    marks[mark].end, mark = len(blocks), marks[mark].parent
                 if name == tag:
                     break
     add(page[at:])
     flush()
-    return blocks
-
-
-def _is_running(text: str, linked: int) -> bool:
-    """Whether a block is long enough, and free enough of links, to be a paragraph."""
-    return len(text) >= SHORT_CHARS and linked <= MOST_LINKS * len(text)
+    if not marks:
+        return blocks
+    for m in marks:
+        m.end = len(blocks) if m.end < 0 else m.end
+    side = _side_marks(blocks, inner, marks)
+    for k, m in enumerate(marks):
+        side[k] = side[k] or (m.parent >= 0 and side[m.parent])
+    return [(text, linked, article, aside or (k >= 0 and side[k])) for (text, linked, article, aside), k in zip(blocks, inner)]
 
 
 def _by_text(text: str, linked: int) -> int:
@@ -118,7 +181,7 @@ def _by_text(text: str, linked: int) -> int:
 
 def _articles_lead(blocks: list[tuple[str, int, bool, bool]]) -> bool:
     """Whether articles hold at least half of the running text, so that they are no mere teasers."""
-    running = [(len(text), article) for text, linked, article, aside in blocks if not aside and _is_running(text, linked)]
+    running = [(_running(*b), b[2]) for b in blocks]
     return 2 * sum(n for n, article in running if article) >= sum(n for n, _ in running)
 
 
