@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from triagekit.llm.line_runs import without_repeated_lines
-from triagekit.llm.near_duplicates import near_duplicate_groups
-from triagekit.llm.repeated_bytes import without_repeats
+from triagekit.llm.line_runs import repeated_runs, without_repeated_lines
+from triagekit.llm.near_duplicates import candidate_links, near_duplicate_groups
+from triagekit.llm.repeated_bytes import _cover_rows, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,6 +88,23 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.text for r in found.collect()} == want
 
 
+def test_repeats_of_a_large_group_are_dealt_to_all_tasks(spark):
+    text = "\n".join(f"line {i} of a text that many rows hold" for i in range(20))
+    rows = spark.range(0, 400, 1, 2).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("key"), F.col("id").alias("order"), F.lit(text).alias("text"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    for k, v in zip(before, ("8", "false")):
+        spark.conf.set(k, v)
+    try:
+        found = [repeated_runs(rows, 10), candidate_links(rows, "doc_id", "text", 4, 85)]
+        sizes = [[r["count"] for r in x.groupBy(F.spark_partition_id().alias("task")).count().collect()] for x in found]
+        buckets = _cover_rows(rows.select("key", "text"), 60, 8).select(F.size("done_key").alias("n")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for n in [*sizes, [r.n for r in buckets]]:
+        assert max(n) < 0.5 * sum(n)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     twice = odd_docs.union(odd_docs.limit(3)).union(odd_docs.selectExpr("cast(null as long)", "text", "lang", "source", "key", "cluster").limit(2))
     for operator in (near_duplicate_groups, without_repeats, without_repeated_lines):

@@ -79,6 +79,13 @@ def filled(batch: pa.RecordBatch, *columns: str) -> pa.RecordBatch:
     return batch.filter(pa.array(sizes > 0))
 
 
+def dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that deals rows to buckets by key, and where each bucket begins in it (one more place at the end)."""
+    bucket = ((mix(keys.view(np.uint64)) >> np.uint64(33)).astype(np.int64) * buckets) >> 31
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
 class ByteHash:
     """Hashes of any substrings of one byte buffer, from one pass over it."""
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.hashing import ByteHash, column_bytes, filled, mix, slices, word_bounds
+from triagekit.llm.hashing import ByteHash, column_bytes, dealt, filled, mix, slices, word_bounds
 
 _FIELDS = {"window": "long", "order": "long", "key": "long", "start": "int", "end": "int"}
 
@@ -84,9 +84,10 @@ def repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
             bucket = ((found["fingerprint"] >> np.uint64(33)).astype(np.int64) * buckets) >> 31
             place = np.flatnonzero(head)[np.argsort(bucket[head], kind="stable")]
             cuts = pa.array(np.searchsorted(bucket[place], np.arange(buckets + 1)), pa.int32())
-            rest = pa.array(np.concatenate([[0], np.full(buckets, later.sum())]), pa.int32())
+            # Settled repeats need not meet: all buckets take some.
+            done, rest = dealt(found["key"][later], buckets)
             columns = [pa.array(np.arange(buckets), pa.int64())]
-            for prefix, take, at in (("", place, cuts), ("done_", np.flatnonzero(later), rest)):
+            for prefix, take, at in (("", place, cuts), ("done_", np.flatnonzero(later)[done], pa.array(rest, pa.int32()))):
                 for name, kind in _FIELDS.items():
                     values = found[name][take].astype(np.int32 if kind == "int" else np.int64)
                     columns.append(pa.ListArray.from_arrays(at, pa.array(values)))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.llm.components import connected_components, stored
-from triagekit.llm.hashing import filled, mix, shingle_sets, slices
+from triagekit.llm.hashing import dealt, filled, mix, shingle_sets, slices
 
 PART_BITS = 256
 SPARE_PERCENT = 15
@@ -124,9 +124,12 @@ def candidate_links(docs: DataFrame, doc_id: str, text: str, words: int, percent
             # With the keys of a document side by side, its id compresses well.
             order = np.lexsort((leads, bucket))
             bucket, keys, leads = bucket[order], keys[order], leads[order]
+            # Links that are found already need not meet: all buckets take some.
+            linked, cuts = dealt(left, buckets)
+            cuts = pa.array(cuts, pa.int32())
             packed = pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(buckets), pa.int64()), _lists(bucket, buckets, keys.view(np.int64)), _lists(bucket, buckets, leads),
-                 _lists(np.zeros(len(left)), buckets, left), _lists(np.zeros(len(left)), buckets, right)],
+                 pa.ListArray.from_arrays(cuts, pa.array(left[linked])), pa.ListArray.from_arrays(cuts, pa.array(right[linked]))],
                 names=["bucket", "keys", "ids", "a", "b"],
             )
             yield filled(packed, "keys", "a")

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.hashing import ByteHash, column_bytes, filled, mix, slices
+from triagekit.llm.hashing import ByteHash, column_bytes, dealt, filled, mix, slices
 from triagekit.session import cut_lineage
 
 COVER_BYTES = 48
@@ -91,7 +91,8 @@ def _cover_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Cover units as arrays, one row for each slice of documents and suffix bucket.
 
     Units that already repeat inside a slice travel once, marked as repeated; the
-    others of them come as ``done``, so a hot passage stays small in every bucket.
+    others of them come as ``done``, dealt to all buckets by document, so a hot passage
+    stays small in every bucket.
     """
     fields = {"cover": "long", "around": "long", "key": "long", "start": "int", "count": "int", "many": "boolean", "done_key": "long", "done_start": "int", "done_count": "int"}
 
@@ -107,12 +108,13 @@ def _cover_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             unit["many"] = size[run] > 1 if len(run) else np.zeros(0, bool)
             bucket = ((unit["cover"][head] >> np.uint64(33)).astype(np.int64) * buckets) >> 31
             cuts = pa.array(np.searchsorted(bucket, np.arange(buckets + 1)), pa.int32())
-            none = pa.array(np.concatenate([[0], np.full(buckets, (~head).sum())]), pa.int32())
+            done, done_cuts = dealt(unit["key"][~head], buckets)
+            done, done_cuts = np.flatnonzero(~head)[done], pa.array(done_cuts, pa.int32())
             columns = [pa.array(np.arange(buckets), pa.int64())]
             for name, kind in fields.items():
-                values = unit[name.removeprefix("done_")][~head if name.startswith("done_") else head]
+                values = unit[name.removeprefix("done_")][done if name.startswith("done_") else head]
                 values = values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int32) if kind == "int" else values
-                columns.append(pa.ListArray.from_arrays(none if name.startswith("done_") else cuts, pa.array(values)))
+                columns.append(pa.ListArray.from_arrays(done_cuts if name.startswith("done_") else cuts, pa.array(values)))
             packed = pa.RecordBatch.from_arrays(columns, names=["bucket", *fields])
             yield filled(packed, "key", "done_key")
 
