@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from triagekit.llm.line_runs import repeated_runs, without_repeated_lines
 from triagekit.llm.near_duplicates import candidate_links, near_duplicate_groups
-from triagekit.llm.repeated_bytes import _cover_rows, without_repeats
+from triagekit.llm.repeated_bytes import SOME, SPREAD, _cover_rows, _open_pieces, repeated_starts, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,6 +69,22 @@ def test_repeated_bytes(spark):
     assert {r.doc_id: bytes(r.kept) for r in found.collect()} == want
 
 
+def test_a_passage_with_many_surroundings(spark):
+    rng, length = random.Random(8), 60
+    passage = "".join(rng.choice("abcdefgh") for _ in range(150))
+    texts = ["".join(rng.choice("ab") for _ in range(70)) + passage + "".join(rng.choice("ab") for _ in range(70)) for _ in range(120)]
+    texts += [x[20:250] for x in texts[::7]]
+    seen = Counter(t[j : j + length] for t in texts for j in range(len(t) - length + 1))
+    want = {(i, j) for i, t in enumerate(texts) for j in range(len(t) - length + 1) if seen[t[j : j + length]] > 1}
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
+    found = repeated_starts(docs, length, many_around=5).collect()
+    assert {(r.key, j) for r in found for j in range(r.start, r.start + r["count"])} == want
+    # No bucket takes most of the bytes when one cover string has all these surroundings.
+    units = docs.selectExpr("key", "0 as start", "60 as count", "7L as cover", f"{SOME | SPREAD} as state")
+    sizes = [r.n for r in _open_pieces(docs, units, length, 8).groupBy("bucket").agg(F.sum(F.length("bytes")).alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 0.3 * sum(sizes)
+
+
 def test_repeated_lines(spark):
     rng = random.Random(5)
     lines = ["a b c", "d", "", "e f", "g h i j k l", " ", "x y"]

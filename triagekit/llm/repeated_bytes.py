@@ -11,7 +11,9 @@ one at a time:
 * a cover string that occurs once settles all positions it owns: none repeats;
 * equal surroundings settle them as well: all repeat;
 * only the rest, near the edges of copies, is compared position by position,
-  bucket by bucket, with one example of each different surrounding.
+  bucket by bucket, with one example of each different surrounding.  Where a cover
+  string has very many surroundings, the hashes of their long strings are dealt to
+  all buckets instead of the bytes to one.
 """
 
 from __future__ import annotations
@@ -28,7 +30,11 @@ from triagekit.llm.hashing import ByteHash, column_bytes, dealt, filled, mix, sl
 from triagekit.session import cut_lineage
 
 COVER_BYTES = 48
-ALL, SOME = 1, 2
+ALL, SOME, SPREAD = 1, 2, 4
+MANY_AROUND = 1_000
+# What a packet of hashes holds, and one of runs that a task has settled itself; ``start`` tells them from bytes.
+_HASHES, _HASH = -1, np.dtype([("hash", "<u8"), ("key", "<i8"), ("start", "<i4"), ("many", "?")])
+_SETTLED, _RUN = -2, np.dtype([("key", "<i8"), ("start", "<i4"), ("count", "<i4")])
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,7 +127,7 @@ def _cover_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return docs.mapInArrow(emit, "bucket long, " + ", ".join(f"{k} array<{v}>" for k, v in fields.items()))
 
 
-def _settle(table: pa.Table) -> pa.Table:
+def _settle(table: pa.Table, many_around: int) -> pa.Table:
     """Sort one suffix bucket and say which cover units repeat in full, and which may in part."""
     col = {c: pc.list_flatten(table.column(c)).to_numpy(zero_copy_only=False) for c in table.column_names if c != "bucket"}
     order = np.lexsort((col["around"], col["cover"]))
@@ -134,7 +140,8 @@ def _settle(table: pa.Table) -> pa.Table:
     # A family with open units compares them with one example of each surrounding.
     unsettled = (np.bincount(family, mixed & ~whole) > 0)[family] if len(run) else np.zeros(0, bool)
     example = np.diff(run, prepend=-1) > 0
-    state = np.where(whole, ALL, 0) | np.where(unsettled & example, SOME, 0)
+    spread = (n_runs > many_around)[family] if len(run) else np.zeros(0, bool)
+    state = np.where(whole, ALL, 0) | np.where(unsettled & example, np.where(spread, SOME | SPREAD, SOME), 0)
     keep = state > 0
     done = len(col["done_key"])
     return pa.table(
@@ -148,44 +155,77 @@ def _settle(table: pa.Table) -> pa.Table:
     )
 
 
+def _hashed(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all strings of ``length`` bytes in the pieces; the piece and place of each; the count by piece."""
+    sizes = np.array([len(x) for x in pieces], np.int64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = ByteHash(np.frombuffer(b"".join(pieces), np.uint8)).windows(length)
+    count = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), count)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    return hashes[offsets[owner] + place], owner, place, count
+
+
+def _repeated_runs(twice: np.ndarray, owner: np.ndarray, place: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, first place and length of each run of places that are marked."""
+    first = np.flatnonzero(twice & ((place == 0) | ~np.concatenate([[False], twice[:-1]])))
+    final = np.flatnonzero(twice & ((place == count[owner] - 1) | ~np.concatenate([twice[1:], [False]])))
+    return owner[first], place[first], final - first + 1
+
+
+def _packets(pieces: list[bytes], key: np.ndarray, start: np.ndarray, length: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(start, bucket, bytes)`` of packets with each distinct string of the pieces once, and the repeats among them."""
+    hashes, owner, place, count = _hashed(pieces, length)
+    order = np.argsort(hashes, kind="stable")
+    run, size = _runs(hashes[order])
+    twice = np.zeros(len(hashes), bool)
+    twice[order] = size[run] > 1
+    unit, at, n = _repeated_runs(twice, owner, place, count)
+    settled = np.zeros(len(unit), _RUN)
+    settled["key"], settled["start"], settled["count"] = key[unit], start[unit] + at, n
+    head = order[np.diff(run, prepend=-1) > 0]
+    rows = np.zeros(len(head), _HASH)
+    rows["hash"], rows["key"], rows["start"], rows["many"] = hashes[head], key[owner[head]], start[owner[head]] + place[head], twice[head]
+    for name, packed, by in ((_SETTLED, settled, settled["key"]), (_HASHES, rows, rows["hash"])):
+        order, cuts = dealt(np.ascontiguousarray(by), buckets)
+        packed = packed[order]
+        for bucket in np.flatnonzero(np.diff(cuts)).tolist():
+            yield name, bucket, packed[cuts[bucket] : cuts[bucket + 1]].tobytes()
+
+
 def _compare(length: int):
     """Find the repeated starts among the units of some buckets, position by position."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        text = table.column("bytes").combine_chunks().cast(pa.binary())
-        sizes = pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        hashes = ByteHash(np.frombuffer(b"".join(text.to_pylist()), np.uint8)).windows(length)
-        count = sizes - length + 1
-        owner = np.repeat(np.arange(len(sizes)), count)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        found = hashes[offsets[owner] + place]
-        order = np.argsort(found, kind="stable")
-        run, size = _runs(found[order])
-        twice = np.zeros(len(found), bool)
+        key, start = table.column("key").to_numpy(), table.column("start").to_numpy()
+        content = table.column("bytes")
+        hashed, settled = (np.frombuffer(b"".join(content.filter(pa.array(start == k)).to_pylist()), kind) for k, kind in ((_HASHES, _HASH), (_SETTLED, _RUN)))
+        run, size = _runs(np.sort(hashed["hash"]))
+        order = np.argsort(hashed["hash"], kind="stable")
+        # Strings that repeat within one task are settled there; they only tell the others.
+        found = hashed[order][(size[run] > 1) & ~hashed["many"][order]]
+        whole = start >= 0
+        key, start = key[whole], start[whole]
+        hashes, owner, place, count = _hashed(content.filter(pa.array(whole)).to_pylist(), length)
+        order = np.argsort(hashes, kind="stable")
+        run, size = _runs(hashes[order])
+        twice = np.zeros(len(hashes), bool)
         twice[order] = size[run] > 1
-        first = np.flatnonzero(twice & ((place == 0) | ~np.concatenate([[False], twice[:-1]])))
-        final = np.flatnonzero(twice & ((place == count[owner] - 1) | ~np.concatenate([twice[1:], [False]])))
-        unit = owner[first]
+        unit, at, n = _repeated_runs(twice, owner, place, count)
         return pa.table(
             {
-                "key": table.column("key").to_numpy()[unit],
-                "start": (table.column("start").to_numpy()[unit] + place[first]).astype(np.int32),
-                "count": (final - first + 1).astype(np.int32),
+                "key": np.concatenate([key[unit], found["key"], settled["key"]]),
+                "start": np.concatenate([start[unit] + at, found["start"], settled["start"]]).astype(np.int32),
+                "count": np.concatenate([n, np.ones(len(found), np.int64), settled["count"]]).astype(np.int32),
             }
         )
 
     return compare
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """``(key, start, count)``: runs of positions in each text whose ``length``-byte strings occur elsewhere too."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    settled = cut_lineage(
-        _cover_rows(docs, length, buckets).groupBy("bucket").applyInArrow(_settle, "key long, start int, count int, cover long, state int")
-    )
-    open_units = settled.where(F.col("state") >= SOME).groupBy("key").agg(F.collect_list(F.struct("start", "count", "cover")).alias("units"))
+def _open_pieces(docs: DataFrame, settled: DataFrame, length: int, buckets: int) -> DataFrame:
+    """The bytes of all units that may repeat in part, by bucket of their cover string, or as packets of hashes by bucket of these."""
+    open_units = settled.where(F.col("state") >= SOME).groupBy("key").agg(F.collect_list(F.struct("start", "count", "cover", "state")).alias("units"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -193,16 +233,35 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
             whole = data.tobytes()
             units = part.column("units")
             row = pc.list_parent_indices(units).to_numpy()
-            start, count, cover = (pc.list_flatten(units).field(i).to_numpy() for i in range(3))
+            start, count, cover, state = (pc.list_flatten(units).field(i).to_numpy() for i in range(4))
+            key = part.column("key").to_numpy()[row]
             at = offsets[row] + start
             pieces = [whole[a : a + n + length - 1] for a, n in zip(at.tolist(), count.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.column("key").to_numpy()[row]), pa.array(start), pa.array(np.mod(cover, buckets * 4)), pa.array(pieces, pa.binary())],
-                names=["key", "start", "bucket", "bytes"],
-            )
+            spread = state & SPREAD > 0
+            here = np.flatnonzero(~spread)
+            names = ["key", "start", "bucket", "bytes"]
+            columns = [pa.array(key[here]), pa.array(start[here]), pa.array(np.mod(cover[here], buckets)), pa.array([pieces[i] for i in here], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            if spread.any():
+                kinds, numbers, packed = zip(*_packets([pieces[i] for i in np.flatnonzero(spread)], key[spread], start[spread], length, buckets))
+                columns = [pa.array(np.zeros(len(kinds), np.int64)), pa.array(kinds, pa.int32()), pa.array(numbers, pa.int64()), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return docs.join(open_units, "key").select("key", "text", "units").mapInArrow(cut, "key long, start int, bucket long, bytes binary")
+
+
+def repeated_starts(docs: DataFrame, length: int, many_around: int = MANY_AROUND) -> DataFrame:
+    """``(key, start, count)``: runs of positions in each text whose ``length``-byte strings occur elsewhere too.
+
+    Cover strings with more than ``many_around`` different surroundings are compared by all tasks.
+    """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def settle(table: pa.Table) -> pa.Table:
+        return _settle(table, many_around)
 
-    pieces = docs.join(open_units, "key").select("key", "text", "units").mapInArrow(cut, "key long, start int, bucket long, bytes binary")
-    part = pieces.groupBy("bucket").applyInArrow(_compare(length), "key long, start int, count int")
+    settled = cut_lineage(_cover_rows(docs, length, buckets).groupBy("bucket").applyInArrow(settle, "key long, start int, count int, cover long, state int"))
+    part = _open_pieces(docs, settled, length, buckets * 4).groupBy("bucket").applyInArrow(_compare(length), "key long, start int, count int")
     return settled.where(F.col("state").bitwiseAND(ALL) > 0).select("key", "start", "count").union(part)
 
 
