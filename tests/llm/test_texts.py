@@ -106,3 +106,9 @@ def test_mix_moves_shortages_to_siblings(spark):
     # "a" gets half; its small leaf gives all it has, the other leaf the rest.
     assert count == {("a", "x"): 10, ("a", "y"): 40, ("b", "y"): 50}
     assert source_mix.mixed(docs.limit(0), ["top"], {}, F.lit(1)).count() == 0
+
+
+def test_mix_passes_over_documents_that_exceed_a_share(spark):
+    docs = spark.createDataFrame([(i, "a", 1000 if i < 20 else 1) for i in range(60)], "doc_id long, top string, n long")
+    out = source_mix.mixed(docs, ["top"], {}, F.col("n"), budget_ratio=100 / 20_040).collect()
+    assert sorted(r.doc_id for r in out) == list(range(20, 60))

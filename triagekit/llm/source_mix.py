@@ -54,7 +54,8 @@ def mixed(
     ``tokens``: expression of a document's token count.  The budget is ``budget_ratio``
     of all tokens.  ``weights``: relative weight among siblings, by level and value; a
     leaf never gives more than ``max_epochs`` times its tokens.  The last epoch of a leaf
-    ends with the document before the one that would exceed its share.  Documents
+    passes over documents that alone exceed what is left of its share, and ends with the
+    document before the one that would exceed it.  Documents
     without tokens are taken whenever their place is reached.  Null level values form
     groups of their own, next to those of an empty string.  Rows with equal ids share
     their fate.  An existing column ``epochs`` is replaced.
@@ -73,6 +74,11 @@ def mixed(
     shares = leaf_budgets(leaves, names, named, F.lit(total * budget_ratio), max_epochs)
     full = F.when(F.col("tokens") > 0, F.floor((F.col("share") + 1e-6) / F.col("tokens"))).otherwise(0)
     shares = cut_lineage(shares.withColumn("full", full.cast("int")).withColumn("rest", F.col("share") + 1e-6 - F.col("full") * F.col("tokens")).drop("tokens", "share"))
+    if shares.count() <= BROADCAST_LEAVES:
+        shares = F.broadcast(shares)
+    fits = (F.col("rest") < 1) | (F.col("tokens") <= F.col("rest"))
+    ranged = ranged.join(shares.select(*names, "rest"), names).where(fits).drop("rest")
+    ranges = ranged.groupBy(*names, "range").agg(F.sum("tokens").alias("tokens"))
     # Whole ranges fit until one doesn't; only that one is looked at document by document.
     upto = Window.partitionBy(*names).orderBy("range")
     before = ranges.withColumn("before", F.sum("tokens").over(upto) - F.col("tokens")).join(shares, names)
@@ -80,9 +86,11 @@ def mixed(
     order = Window.partitionBy(*names).orderBy("__rank", "__id")
     edge = ranged.join(cut, [*names, "range"]).withColumn("over", F.col("before") + F.sum("tokens").over(order) > F.col("rest"))
     stop = edge.where("over").groupBy(*names).agg(F.min(F.struct("__rank", "__id")).alias("__stop"))
-    limits = cut_lineage(shares.join(stop, names, "left").select(*names, F.col("full").alias("__full"), "__stop"))
+    limits = cut_lineage(shares.join(stop, names, "left").select(*names, F.col("full").alias("__full"), F.col("rest").alias("__rest"), "__stop"))
     if limits.count() <= BROADCAST_LEAVES:
         limits = F.broadcast(limits)
-    extra = F.coalesce(F.struct("__rank", "__id") < F.col("__stop"), F.lit(False))
+    # Without a stop, all documents that fit are taken.
+    reached = F.coalesce(F.struct("__rank", "__id") < F.col("__stop"), F.col("__rest") >= 1)
+    extra = reached & ((F.col("__rest") < 1) | (F.coalesce(tokens, F.lit(0)) <= F.col("__rest")))
     taken = keyed.join(limits, names).withColumn("__epochs", F.col("__full") + F.when(extra, 1).otherwise(0)).where("__epochs > 0")
     return taken.select(*(F.col(f"`{c}`") for c in docs.columns if c != "epochs"), F.col("__epochs").alias("epochs"))
