@@ -1,11 +1,10 @@
 """Removal of runs of lines that occur earlier in the corpus.
 
-Lines are hashed, and every minimal run of lines with ``min_words`` words is a
-window.  The line with the smallest hash in a window is its fingerprint, so two
-equal runs always share a fingerprint at the same place.  Windows meet at their
-fingerprint; around it, every window that holds the line is compared, which
-extends a match both ways to its full length.  The first occurrence, by document
-id and then by line, stays; later ones go.
+Every minimal run of lines with ``min_words`` words is a window, and all windows are
+compared by their hash.  The smallest line hash in a window chooses the shuffle bucket,
+so equal windows meet.  Repeated windows that overlap add up to the full length of a
+repeated run.  The first occurrence, by document id and then by line, stays; later
+ones go.
 """
 
 from __future__ import annotations
