@@ -1,15 +1,9 @@
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ("transfers", "transfers_legacy", "model_scores", "review_policies", "budget_grid")
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -41,43 +35,3 @@ def spark():
     if s.sparkContext.getCheckpointDir() is None and not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(os.path.join(workspace, "checkpoints"))
     yield s
-
-
-def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            v = v.item()
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    return v
-
-
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    pdf = con.execute(sql).fetchdf()
-    return list(pdf.columns), [tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False)]
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def _key(r):
-    return tuple((x is None, str(x)) for x in r)
-
-
-def assert_same_rows(df, data_dir: str, sql: str):
-    cols, expected = duck_rows(data_dir, sql)
-    assert list(df.columns) == cols
-    got = spark_rows(df)
-    assert sorted(got, key=_key) == sorted(expected, key=_key)
