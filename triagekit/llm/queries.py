@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import chat_format, line_runs, main_text, near_duplicates, quality_rules, repeated_bytes, source_mix, spot_signatures, toxicity, word_tokens
+from triagekit.llm import byte_tokens, chat_format, line_runs, main_text, near_duplicates, quality_rules, repeated_bytes, source_mix, spot_signatures, toxicity, whitening, word_tokens
 
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {"domain": {"note": 1.0, "article": 3.0, "long_read": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
@@ -90,6 +90,17 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level token count, and digests of the token ids and of the decoded bytes, for every document."""
+    ranks = byte_tokens.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = byte_tokens.encoded(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_tokens.decoded(docs, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def chat_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All conversations as chat tokens, read back; one more conversation, -1, quotes the control strings."""
     turns = _table(spark, sf_dir, "conversations").select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
@@ -116,3 +127,19 @@ def deduplicated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that links of 85% similarity in four-word shingles connect."""
     return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"), words=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, a row for each."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    fit = whitening.fit_whitening(vectors, components=8)
+    if fit is None:
+        kind = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], kind)
+    rows = whitening.whitened(vectors, fit)
+    error = whitening.identity_error(rows, len(fit.explained))
+    each = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(fit.explained.tolist()), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
