@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_tokens, chat_format, line_runs, main_text, near_duplicates, quality_rules, repeated_bytes, source_mix, spot_signatures, toxicity, whitening, word_tokens
+from triagekit.llm import byte_tokens, chat_format, collocations, line_runs, main_text, near_duplicates, quality_rules, repeated_bytes, source_mix, spot_signatures, toxicity, whitening, word_tokens
 
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {"domain": {"note": 1.0, "article": 3.0, "long_read": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
@@ -143,3 +143,8 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit(fit.explained.tolist()), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest word combinations of each language."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
