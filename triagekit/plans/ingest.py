@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.calendar import day_index, hour_of_day, step_to_time
 from triagekit.functions.transforms import amount_over_balance, log_amount, non_positive_flag, type_indicators
+from triagekit.operators.merge import current_events
 from triagekit.operators.profiles import first_events, null_counts, table_profile, top_values
 from triagekit.operators.sampling import seeded_sample
 from triagekit.session import run_path
 from triagekit.sources.feeds import canonical_events, header_table, read_feed, record_fingerprint, resolve_headers
 from triagekit.sources.tables import feed_events, read_table, table_path, write_layer
+from triagekit.sources.text_files import file_records, text_events, typed_columns
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +117,39 @@ SELECT event_id, oldbalance_orig, oldbalance_dest,
 FROM ({CANONICAL_EVENTS_SQL}) ev
 """
 
+# Records of the text files, in DuckDB SQL; a trailing comma ends each field.
+_TEXT_RECORDS_SQL = """
+SELECT landed_at, list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1), lambda x: nullif(trim(x, '"'), '')) AS f
+FROM (SELECT landed_at, unnest(string_split(content, chr(10))[2:]) AS line FROM landing_files) lines
+WHERE line <> ''
+"""
+
+_TEXT_FEED_SQL = f"""
+SELECT CAST(f[1] AS INTEGER) AS step, f[2] AS type, CAST(f[3] AS DOUBLE) AS amount, f[4] AS nameOrig,
+       CAST(f[5] AS DOUBLE) AS oldbalanceOrg, CAST(f[6] AS DOUBLE) AS newbalanceOrig, f[7] AS nameDest,
+       CAST(f[8] AS DOUBLE) AS oldbalanceDest, CAST(f[9] AS DOUBLE) AS newbalanceDest,
+       CAST(f[10] AS INTEGER) AS isFraud, CAST(f[11] AS INTEGER) AS isFlaggedFraud, landed_at
+FROM ({_TEXT_RECORDS_SQL}) records
+"""
+
+INGEST_TEXT_FILES_SQL = CANONICAL_EVENTS_SQL.replace("FROM transfers", f"FROM ({_TEXT_FEED_SQL}) feed")
+
+_DELIVERIES_SQL = " UNION ALL ".join(
+    sql.replace("SELECT md5", f"SELECT {arrival} AS arrival, md5", 1)
+    for sql, arrival in ((CANONICAL_EVENTS_SQL, "loaded_at"), (INGEST_LEGACY_TRANSFERS_SQL, "loaded_at"), (INGEST_TEXT_FILES_SQL, "landed_at"))
+)
+
+CURRENT_EVENTS_SQL = f"""
+SELECT event_id, step, event_type, amount, entity_orig, entity_dest, oldbalance_orig, newbalance_orig,
+       oldbalance_dest, newbalance_dest,
+       (max({{'at': arrival, 'v': label}}) FILTER (WHERE label IS NOT NULL)).v AS label,
+       (max({{'at': arrival, 'v': is_flagged_fraud}}) FILTER (WHERE is_flagged_fraud IS NOT NULL)).v AS is_flagged_fraud,
+       any_value(event_time) AS event_time, CAST(count(*) AS BIGINT) AS deliveries, max(arrival) AS last_arrival
+FROM ({_DELIVERIES_SQL}) d
+GROUP BY event_id, step, event_type, amount, entity_orig, entity_dest, oldbalance_orig, newbalance_orig,
+         oldbalance_dest, newbalance_dest
+"""
+
 RESOLVE_HEADERS_SQL = """
 WITH aliases(field, alias, pos) AS (VALUES
   ('step', 'step', 1), ('type', 'type', 1), ('amount', 'amount', 1),
@@ -180,6 +215,24 @@ def ingest_legacy_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw layer and canonical events of the feed that lands as headered text files."""
+    records = file_records(read_table(spark, data_dir, "landing_files"))
+    events = write_layer(text_events(records), run_path(spark, data_dir, "core", "events_text"))
+    write_layer(typed_columns(records), run_path(spark, data_dir, "raw", "landing_files"))
+    _log_profiles(events)
+    return events
+
+
+def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event table of all three feeds that holds each transfer once, with its latest label."""
+    feeds = [read_table(spark, data_dir, name) for name in ("transfers", "transfers_legacy")]
+    deliveries = [canonical_events(f, F.col("loaded_at").alias("arrival")) for f in feeds]
+    deliveries.append(text_events(file_records(read_table(spark, data_dir, "landing_files")), F.col("landed_at").alias("arrival")))
+    merged = current_events(deliveries[0].unionByName(deliveries[1]).unionByName(deliveries[2]))
+    return write_layer(merged, run_path(spark, data_dir, "core", "current_events"))
+
+
 def resolve_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each feed spells each canonical field."""
     feeds = {name: read_table(spark, data_dir, name) for name in ("transfers", "transfers_legacy")}

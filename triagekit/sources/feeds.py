@@ -105,8 +105,8 @@ def record_fingerprint(raw: DataFrame) -> Column:
     return event_fingerprint([(F.col(f"`{m[f]}`").cast(types[f]), types[f]) for f in FINGERPRINT_FIELDS])
 
 
-def canonical_events(raw: DataFrame) -> DataFrame:
-    """The 13-column canonical event table, one row per raw row."""
+def canonical_events(raw: DataFrame, *kept: Column | str) -> DataFrame:
+    """The 13-column canonical event table, one row per raw row, and any other columns to keep."""
     src = {field: F.col(f"`{header}`") for field, header in resolve_headers(raw.columns).items()}
     step = src["step"].cast("int")
     return raw.select(
@@ -123,4 +123,5 @@ def canonical_events(raw: DataFrame) -> DataFrame:
         src["is_fraud"].cast("int").alias("label"),
         src["is_flagged_fraud"].cast("int").alias("is_flagged_fraud"),
         step_to_time(step).alias("event_time"),
+        *kept,
     )
