@@ -21,6 +21,7 @@ from triagekit.functions.scores import check_budget_fraction
 from triagekit.operators.ordered import cumulative, expand_counts
 
 DEFAULT_TIES = ("event_time", "event_id")
+FLOOR_ACCURACY = 10_000
 
 
 class SelectionError(ValueError):
@@ -61,6 +62,28 @@ def ranked_histogram(
     return cum.withColumn("before", F.col("cum_rows") - F.col("copies")).drop("cum_rows")
 
 
+def head_floor(sel: DataFrame, score_col: str, k: int, n: int) -> float | None:
+    """A score that at least ``k`` of the ``n`` rows reach and few others; None if that is nearly all rows.
+
+    It comes from an approximate quantile a little below the cut and is then checked, so that
+    exact ranking can leave out all rows under it.
+    """
+    share = k / n + 2 / FLOOR_ACCURACY
+    if share > 0.5:
+        return None
+    floor = sel.agg(F.percentile_approx(score_col, 1 - share, FLOOR_ACCURACY)).first()[0]
+    return floor if sel.where(F.col(score_col) >= floor).count() >= k else None
+
+
+def strict_topk_flags(sel: DataFrame, score_col: str, k: int, n: int, tie_cols: Sequence[str] = DEFAULT_TIES) -> DataFrame:
+    """Every selected row with ``flag``: 1 for the first k in order.  Only rows near the top are ranked."""
+    floor = head_floor(sel, score_col, k, n)
+    if floor is None:
+        return strict_topk_rows(sel, score_col, k, tie_cols).drop("rank")
+    high = F.col(score_col) >= floor
+    return strict_topk_rows(sel.where(high), score_col, k, tie_cols).drop("rank").union(sel.where(~high).withColumn("flag", F.lit(0)))
+
+
 def strict_topk_rows(
     sel: DataFrame,
     score_col: str,
@@ -86,7 +109,9 @@ def strict_topk_head(
     Distinct rows ranked entirely after the cut are dropped before their copies
     are expanded, so only about k rows are produced.
     """
-    hist = ranked_histogram(sel, score_col, tie_cols).where(F.col("before") < F.lit(int(k)))
+    floor = head_floor(sel, score_col, k, sel.count())
+    near = sel if floor is None else sel.where(F.col(score_col) >= floor)
+    hist = ranked_histogram(near, score_col, tie_cols).where(F.col("before") < F.lit(int(k)))
     rows = expand_counts(hist, "copies", "__copy")
     rank = (F.col("before") + F.col("__copy") + 1).cast("long")
     return rows.withColumn("rank", rank).where(F.col("rank") <= F.lit(int(k))).select(*sel.columns, "rank")

@@ -29,7 +29,7 @@ from triagekit.operators.ranking import (
     ranked_histogram,
     score_histogram,
     strict_topk_counts,
-    strict_topk_rows,
+    strict_topk_flags,
     threshold_flag,
     ties_topk_counts,
 )
@@ -89,7 +89,7 @@ def _decision(c: dict, cost_fp: float, cost_fn: float) -> dict:
 def strict_flags(sel: DataFrame, k_frac: float) -> DataFrame:
     n = check_selection(sel, "score")
     k = budget_k(k_frac, n)
-    return strict_topk_rows(sel, "score", k).select("event_id", "event_time", "y_true", "score", "flag")
+    return strict_topk_flags(sel, "score", k, n).select("event_id", "event_time", "y_true", "score", "flag")
 
 
 def topk_strict(spark: SparkSession, data_dir: str, model: str = "hgb", split: str = "test",
@@ -439,21 +439,17 @@ def scored_pair(preds: DataFrame, model: str, score_col: str, pi_train: float |
     return sv, st
 
 
-def evaluate_policy(spark: SparkSession, data_dir: str, model: str = "logit", score_col: str = "p_cal",
-                    policy: str = "topk_strict", k_frac: float = 0.01, cost_fp: float = 1.0, cost_fn: float = 20.0,
-                    pi_train: float | None = None, pi_deploy: float | None = None,
-                    outputs: str | None = "workspace") -> DataFrame:
-    """One policy on one model's test scores: counts, cost, savings, ranking quality.
+def evaluate_predictions(spark: SparkSession, preds: DataFrame, budgets: list[tuple[int, float]], outputs: str | None,
+                         model: str, score_col: str, policy: str, k_frac: float | None, cost_fp: float = 1.0,
+                         cost_fn: float = 20.0, pi_train: float | None = None, pi_deploy: float | None = None) -> dict:
+    """One policy on the test rows of some predictions, as a row of ``EVALUATION_SCHEMA``.
 
     It also writes the valid cost curve, the precision-recall and calibration
-    curve data, the score distribution and the metrics at the report budgets
-    to ``outputs`` (by default a folder of the workspace; None skips them).
+    curve data, the score distribution and the metrics at ``budgets``
+    to the folder ``outputs``, unless that is None.
     """
     from triagekit.plans import quality
 
-    if outputs == "workspace":
-        outputs = run_path(spark, data_dir, "evaluation", f"{model}-{score_col}-{policy}")
-    preds = predictions(spark, data_dir)
     sv, st = scored_pair(preds, model, score_col, pi_train, pi_deploy)
     row = evaluate_selection(spark, sv, st, policy, k_frac, cost_fp, cost_fn)
     if outputs:
@@ -463,10 +459,30 @@ def evaluate_policy(spark: SparkSession, data_dir: str, model: str = "logit", sc
         prob = both if score_col != "s_raw" else both.withColumn("score", stable_sigmoid(F.col("score")))
         quality.calibration_of(prob).write.parquet(f"{outputs}/calibration")
         quality.distribution_of(st).write.parquet(f"{outputs}/score_distribution")
-        budgets = budget_rows(spark, data_dir, "report")
         rows_frame(spark, metrics_at_budgets_of(st, budgets, cost_fp, cost_fn), METRICS_AT_BUDGETS_SCHEMA).write.parquet(
             f"{outputs}/metrics_at_budgets"
         )
+    return row
+
+
+def evaluation_path(spark: SparkSession, data_dir: str, model: str, score_col: str, policy: str) -> str:
+    return run_path(spark, data_dir, "evaluation", f"{model}-{score_col}-{policy}")
+
+
+def evaluate_policy(spark: SparkSession, data_dir: str, model: str = "logit", score_col: str = "p_cal",
+                    policy: str = "topk_strict", k_frac: float = 0.01, cost_fp: float = 1.0, cost_fn: float = 20.0,
+                    pi_train: float | None = None, pi_deploy: float | None = None,
+                    outputs: str | None = "workspace") -> DataFrame:
+    """One policy on one model's test scores: counts, cost, savings, ranking quality.
+
+    Curves and metrics at the report budgets are written to ``outputs`` (by default a folder of
+    the workspace; None skips them).
+    """
+    if outputs == "workspace":
+        outputs = evaluation_path(spark, data_dir, model, score_col, policy)
+    budgets = budget_rows(spark, data_dir, "report") if outputs else []
+    row = evaluate_predictions(spark, predictions(spark, data_dir), budgets, outputs, model, score_col, policy, k_frac,
+                               cost_fp, cost_fn, pi_train, pi_deploy)
     return rows_frame(spark, [row], EVALUATION_SCHEMA)
 
 

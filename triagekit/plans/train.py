@@ -32,7 +32,7 @@ from triagekit.learn.linear import (
 from triagekit.learn.preprocess import impute, scaled_columns, scaling_stats, train_medians
 from triagekit.operators.features import feature_columns, model_table
 from triagekit.operators.metrics import average_precision, brier, quantile_grid, threshold_counts
-from triagekit.operators.splits import collect_cutoffs, time_cutoffs, with_split
+from triagekit.operators.splits import check_split_order, collect_cutoffs, split_order, split_summary, time_cutoffs, with_split
 from triagekit.plans.policies import predictions
 from triagekit.session import latest_run, run_path
 from triagekit.sources.tables import feed_events, write_layer
@@ -45,12 +45,18 @@ PREDICTION_COLUMNS = (
 )
 
 
-def split_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table (written once) with each row's time split."""
-    events = feed_events(spark, data_dir)
+def split_features(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Write the feature table of some events to ``path`` and give each row its time split; overlapping splits are an error."""
     t1, t2 = collect_cutoffs(time_cutoffs(events, 0.70, 0.85))
-    table = write_layer(model_table(events), run_path(spark, data_dir, "feat", "model_table"))
-    return with_split(table, t1, t2)
+    table = with_split(write_layer(model_table(events), path), t1, t2)
+    check_split_order(split_order(table).first())
+    log.info("splits: %s", [r.asDict() for r in split_summary(spark, table).collect()])
+    return table
+
+
+def split_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the transfer feed (written once) with each row's time split."""
+    return split_features(spark, feed_events(spark, data_dir), run_path(spark, data_dir, "feat", "model_table"))
 
 
 def _labelled(df: DataFrame, split: str) -> DataFrame:
