@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 Every document's shingle set is XOR-hashed into a bit sketch: each shingle flips
-one bit.  The Hamming distance of two sketches never exceeds the symmetric
-difference of the sets, and similar sets differ by at most ``d`` shingles.  So,
+the bits of a code of its own in one part of the sketch.  The number of parts in which two sketches differ
+never exceeds the symmetric difference of the sets, and similar sets differ by at most ``d`` shingles.  So,
 with the sketch cut into more than ``d`` parts, similar sets agree on at least
 one whole part.  Parts are compared between documents of one size band and the
 next, which gives candidate clusters.  Whole sketches then split these clusters, and
@@ -23,16 +23,12 @@ from pyspark.sql import functions as F
 from triagekit.llm.components import connected_components, stored
 from triagekit.llm.hashing import dealt, filled, mix, shingle_sets, slices
 
-PART_BITS = 256
 SPARE_PERCENT = 15
 ROUNDS = 5
 UNIT_SHINGLES = 1_000_000
 UNIT_SKETCHES = 4_000
 FILTER_BITS = 1 << 25
 
-_BIT_CODES = np.random.default_rng(77).integers(1, 2**64, size=PART_BITS, dtype=np.uint64)
-_THIN = np.sort(np.append(_BIT_CODES, np.uint64(0)))
-
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
     """Lower ends of set-size bands: sets that are similar enough lie in one band or in neighbours."""
@@ -50,7 +46,7 @@ def _allowed_difference(total: np.ndarray, percent: int) -> np.ndarray:
 def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all sketch parts, and the number of the set that each belongs to.
 
-    A thin part, with one set bit or none, would be shared by many unrelated sets.
+    A thin part, with one shingle or none, would be shared by many unrelated sets.
     It can be left out unless so many parts of a set are thin that they may be all it
     shares; such sets get a further sketch from another hash function, and only if
     that happens in every round are their thin parts used as keys.  Sets so small
@@ -75,10 +71,10 @@ def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
             code = mix(hashes[first[live][each] + take] + np.uint64(turn + 1))
             part = ((code >> np.uint64(32)) * count[each].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
             sketch = np.zeros(base[-1], np.uint64)
-            np.bitwise_xor.at(sketch, base[each] + part, _BIT_CODES[(code & np.uint64(PART_BITS - 1)).astype(np.int64)])
+            np.bitwise_xor.at(sketch, base[each] + part, mix(code))
             holder = np.repeat(np.arange(len(live)), count)
             number = np.arange(base[-1]) - base[holder]
-            thin = _THIN[np.minimum(np.searchsorted(_THIN, sketch), PART_BITS)] == sketch
+            thin = np.bincount(base[each] + part, minlength=base[-1]) <= 1
             unsure = np.bincount(holder[thin], minlength=len(live)) >= count - allowed[live]
             used = ~thin | (unsure[holder] if turn == ROUNDS - 1 else False)
             label = (band[live][holder] * ROUNDS + turn).astype(np.uint64) << np.uint64(40)
