@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.llm.hashing import column_bytes
-from triagekit.llm.word_tokens import gather
+from triagekit.llm.word_tokens import gather, joined_by_id
 
 # Contractions, letters, digits and other signs, each with one space before it, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,6 +154,4 @@ def decoded(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids",
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece.hex()
-    table = F.split(F.lit(",".join(pieces)), ",")
-    found = F.transform(F.coalesce(F.col(ids), F.array().cast("array<int>")), lambda i: F.element_at(table, i + 1))
-    return docs.withColumn(into, F.unhex(F.array_join(found, "")))
+    return docs.withColumn(into, F.unhex(joined_by_id(F.col(ids), pieces)))

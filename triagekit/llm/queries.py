@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +78,11 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count, and digests of the token ids and of the decoded text, for every document."""
     path = tokenizer_file("word_bpe_49k.json")
     docs = word_tokens.encoded(_table(spark, sf_dir, "documents").select("doc_id", "text"), path).drop("text")
-
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            yield pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids], pa.string())
-
-    out = word_tokens.decoded(docs, path).withColumn("ids_sha256", F.arrow_udf(digest, "string")("token_ids"))
-    return out.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    ids = word_tokens.id_bytes(F.col("token_ids"), len(word_tokens.pieces_of(path)) - 1)
+    return word_tokens.decoded(docs, path).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

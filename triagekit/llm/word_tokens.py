@@ -2,25 +2,26 @@
 
 Merges never cross white space, so a text's ids are the ids of its words in a row.
 Each task keeps a table of the distinct words of a block of documents, encodes each
-of them once, and joins the ids back to the texts by word position.  Decoding joins
-every id with its piece.  No document leaves its task, so nothing is shuffled.
+of them once, and joins the ids back to the texts by word position.  To decode, Spark
+looks every id's piece up in a literal table.  No document leaves its task, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from triagekit.llm.hashing import slices
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 WORDS_AT_ONCE = 2000
 
 
@@ -89,20 +90,27 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "to
     return docs.withColumn(into, F.arrow_udf(encode, "array<int>")(F.col(text)))
 
 
+def pieces_of(tokenizer: str) -> list[str]:
+    """The text piece of every id."""
+    model = load_tokenizer(tokenizer)
+    return [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
+
+
+def joined_by_id(ids: Column, table: list[str], between: str = "") -> Column:
+    """The table's texts for all ids in a row; empty for a null list.  The table travels with the plan, so it must be small."""
+    texts = F.from_json(F.lit(json.dumps(table)), "array<string>")
+    return F.array_join(F.transform(F.coalesce(ids, F.array().cast("array<int>")), lambda i: F.element_at(texts, i + 1)), between)
+
+
 def decoded(docs: DataFrame, tokenizer: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text that its token ids stand for, special tokens included.
 
     For tokenizers without a decoder, whose pieces are joined by one space.  Null id
-    lists give an empty text.
+    lists give an empty text, an unknown id is an error.
     """
+    return docs.withColumn(into, joined_by_id(F.col(ids), pieces_of(tokenizer), " "))
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_tokenizer(tokenizer)
-        pieces = pa.array([model.id_to_token(i) for i in range(model.get_vocab_size())])
-        for column in batches:
-            column = pc.if_else(column.is_valid(), column, pa.scalar([], column.type))
-            begins = column.offsets.to_numpy()
-            found = pieces.take(column.values.slice(begins[0], begins[-1] - begins[0]))
-            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(begins - begins[0]), found), " ")
 
-    return docs.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids)))
+def id_bytes(ids: Column, largest: int) -> Column:
+    """All ids up to ``largest`` as little-endian unsigned 32-bit integers in a row."""
+    return F.unhex(joined_by_id(ids, [i.to_bytes(4, "little").hex() for i in range(largest + 1)]))
