@@ -1,8 +1,8 @@
 """Encoding and decoding of whole texts with a byte-pair tokenizer, by distinct words.
 
 Merges never cross white space, so a text's ids are the ids of its words in a row.
-Each task keeps a table of the distinct words of a block of documents, encodes each
-of them once, and joins the ids back to the texts by word position.  To decode, Spark
+Each task finds the distinct words of a block of documents, encodes those that its process
+hasn't met yet, and joins the ids back to the texts by word position.  To decode, Spark
 looks every id's piece up in a literal table.  No document leaves its task, so nothing is shuffled.
 """
 
@@ -23,6 +23,7 @@ from triagekit.llm.hashing import slices
 
 BLOCK_BYTES = 1 << 23
 WORDS_AT_ONCE = 2000
+KEPT_WORDS = 500_000
 
 
 @lru_cache(maxsize=4)
@@ -66,6 +67,38 @@ def gather(values: np.ndarray, first: np.ndarray, take: np.ndarray) -> tuple[np.
     return values[np.repeat(first[take] - begins[:-1], sizes) + np.arange(begins[-1])], begins
 
 
+class WordTable:
+    """Distinct words that a process has met, with their ids.
+
+    It outlives blocks and tasks, so a word is seldom encoded twice.  When it grows beyond
+    ``KEPT_WORDS``, only the words of the last block stay.
+    """
+
+    def __init__(self, tokenizer: str):
+        self._model = load_tokenizer(tokenizer)
+        self._words, self._ids, self._first = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in a row, and where each word's begin."""
+        at = pc.index_in(words, value_set=self._words)
+        fresh = words.filter(at.is_null())
+        ids, first = encode_words(self._model, fresh.to_pylist())
+        place = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        place[at.is_null().to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(fresh))
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids, self._first = np.concatenate([self._ids, ids]), np.concatenate([self._first, self._first[-1] + first[1:]])
+        found = gather(self._ids, self._first, place)
+        if len(self._words) > KEPT_WORDS:
+            self._words, (self._ids, self._first) = words, found
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_table(tokenizer: str) -> WordTable:
+    """The process's own table of words."""
+    return WordTable(tokenizer)
+
+
 def encoded(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of each whole text, as ``Tokenizer.encode`` gives them without added special tokens.
 
@@ -75,7 +108,7 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "to
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load_tokenizer(tokenizer)
+        known = word_table(tokenizer)
         for column in batches:
             out = []
             for part in slices([pa.RecordBatch.from_arrays([column], ["text"])], "text", BLOCK_BYTES):
@@ -83,7 +116,7 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "to
                 table = words.flatten().filter(pc.not_equal(words.flatten(), "")).dictionary_encode()
                 full = pc.not_equal(words.flatten(), "").to_numpy(zero_copy_only=False)
                 before = np.concatenate([[0], np.cumsum(full)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-                ids, begins = gather(*encode_words(model, table.dictionary.to_pylist()), table.indices.to_numpy())
+                ids, begins = gather(*known.ids_of(table.dictionary), table.indices.to_numpy())
                 out.append(pa.ListArray.from_arrays(pa.array(begins[before], pa.int32()), pa.array(ids, pa.int32())))
             yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
