@@ -5,12 +5,17 @@ over the terms whose use differs most between the two labels.  Postings lie in
 blocks of examples with the largest weight of each, which bounds what any example of
 a block can reach, so the exact nearest ones are found without scoring all.  They
 vote, nearer ones with more weight.
+
+Over all terms the nearest examples share a topic, not a tone, so the cosine keeps to
+terms that tell the labels apart.  An example with the very same text is always among
+the nearest, whatever its terms.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +47,18 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[at], terms[at], np.diff(np.append(at, len(terms)))
 
 
+def text_digests(texts: pa.Array) -> list[bytes | None]:
+    """A digest of each text; None for texts without any character but white space."""
+    return [hashlib.blake2b(t.encode(), digest_size=12).digest() if t and not t.isspace() else None for t in texts.to_pylist()]
+
+
+def known_counts(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of each text that are among ``known`` (sorted) and their counts, and where each text's begin."""
+    text_no, terms, counts = term_counts(texts)
+    hit = known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms if len(known) else np.zeros(len(terms), bool)
+    return terms[hit], counts[hit], np.searchsorted(text_no[hit], np.arange(len(texts) + 1))
+
+
 @dataclass
 class ExampleIndex:
     """Inverted index with block maxima over the unit vectors of labelled examples."""
@@ -55,6 +72,13 @@ class ExampleIndex:
     example: np.ndarray
     weight: np.ndarray
     most: np.ndarray
+    same: dict[bytes, list[int]] = field(default_factory=dict)  # examples by the digest of their text
+
+    def with_same_text(self, digest: bytes | None, found: np.ndarray, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, led by those whose text is the same."""
+        same = np.array(self.same.get(digest, [])[:k], np.int64)
+        other = ~np.isin(found, same)
+        return np.append(same, found[other])[:k], np.append(np.ones(len(same)), cosine[other])[:k]
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Known terms of a text by number, and their unit-length TF-IDF weights."""
@@ -98,11 +122,14 @@ class ExampleIndex:
         return float((weight @ self.toxic[found] + PRIOR_WEIGHT * self.base) / (weight.sum() + PRIOR_WEIGHT))
 
 
-def _build(terms: np.ndarray, idf: np.ndarray, rows: list[tuple[int, int, list[int], list[int]]]) -> ExampleIndex:
+def _build(terms: np.ndarray, idf: np.ndarray, rows: list[tuple[int, int, list[int], list[int], bytes | None]]) -> ExampleIndex:
     rows = sorted(rows, key=lambda r: r[:2])
     ids, toxic = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], float)
     index = ExampleIndex(terms, idf, ids, toxic, 0.0, *(np.zeros(0),) * 4)
     vectors = [index.vector(np.array(r[2], np.int64).view(np.uint64), np.array(r[3], np.int64)) for r in rows]
+    for i, r in enumerate(rows):
+        if r[4] is not None:
+            index.same.setdefault(bytes(r[4]), []).append(i)
     blank = np.array([not len(v[0]) for v in vectors], bool)
     index.base = float((toxic[blank].sum() + toxic.mean()) / (blank.sum() + 1)) if len(rows) else 0.0
     term = np.concatenate([np.zeros(0, np.int64), *(v[0] for v in vectors)])
@@ -151,11 +178,16 @@ def fit_examples(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
         chosen = sorted((int(r.term) % 2**64, r.docs) for r in chosen)
         terms = np.array([t for t, _ in chosen], np.uint64)
         idf = np.array([np.log((bad + fine + 1) / (n + 1)) + 1 for _, n in chosen])
-        known = F.broadcast(sample.sparkSession.createDataFrame([(int(t),) for t in terms.view(np.int64)], "term long"))
-        used = counted.join(known, "term").groupBy("id", "toxic").agg(F.collect_list(F.struct("term", "n")).alias("found"))
-        vectors = {(r.id, r.toxic): r.found for r in used.collect()}
-        everyone = sample.select("id", "toxic").collect()
-        return _build(terms, idf, [(r.id, r.toxic, [x.term for x in vectors.get((r.id, r.toxic), [])], [x.n for x in vectors.get((r.id, r.toxic), [])]) for r in everyone])
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, "text"):
+                found, counts, first = known_counts(part.column("text"), terms)
+                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x, pa.int64())) for x in (found.view(np.int64), counts)]
+                digests = pa.array(text_digests(part.column("text")), pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("toxic"), *lists, digests], names=["id", "toxic", "terms", "counts", "digest"])
+
+        kind = "id long, toxic int, terms array<long>, counts array<long>, digest binary"
+        return _build(terms, idf, [tuple(r) for r in sample.mapInArrow(describe, kind).collect()])
     finally:
         sample.unpersist()
 
@@ -164,7 +196,7 @@ def scored(docs: DataFrame, index: ExampleIndex, text: str = "text", neighbours:
     """``docs`` with a struct ``toxicity``: ``score`` from 0 to 1, and as ``evidence`` up to five nearest examples.
 
     Texts without a known term, null and empty ones too, get the rate of toxic examples
-    among such texts.
+    among such texts.  A column ``toxicity`` that ``docs`` already has is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -173,22 +205,16 @@ def scored(docs: DataFrame, index: ExampleIndex, text: str = "text", neighbours:
         for column in batches:
             scores, evidence = [], []
             for part in slices([pa.RecordBatch.from_arrays([column], ["text"])], "text"):
-                text_no, terms, counts = term_counts(part.column("text"))
-                if len(index.terms):
-                    known = index.terms[np.minimum(np.searchsorted(index.terms, terms), len(index.terms) - 1)] == terms
-                    text_no, terms, counts = text_no[known], terms[known], counts[known]
-                else:
-                    text_no, terms, counts = text_no[:0], terms[:0], counts[:0]
-                cuts = np.searchsorted(text_no, np.arange(part.num_rows + 1))
-                for a, b in zip(cuts[:-1], cuts[1:]):
+                terms, counts, cuts = known_counts(part.column("text"), index.terms)
+                for a, b, digest in zip(cuts[:-1], cuts[1:], text_digests(part.column("text"))):
                     key = (terms[a:b].tobytes(), counts[a:b].tobytes())
                     if key not in seen:
                         if len(seen) > 50_000:
                             seen.clear()
-                        found, cosine = index.nearest(*index.vector(terms[a:b], counts[a:b]), neighbours) if b > a else (np.zeros(0, np.int64), np.zeros(0))
-                        seen[key] = index.score(found, cosine), [{"doc_id": int(index.ids[i]), "cosine": float(c), "toxic": int(index.toxic[i])} for i, c in zip(found[:5], cosine)]
-                    scores.append(seen[key][0])
-                    evidence.append(seen[key][1])
+                        seen[key] = index.nearest(*index.vector(terms[a:b], counts[a:b]), neighbours) if b > a else (np.zeros(0, np.int64), np.zeros(0))
+                    found, cosine = index.with_same_text(digest, *seen[key], neighbours)
+                    scores.append(index.score(found, cosine))
+                    evidence.append([{"doc_id": int(index.ids[i]), "cosine": float(c), "toxic": int(index.toxic[i])} for i, c in zip(found[:5], cosine)])
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, kind)], ["score", "evidence"])
 
