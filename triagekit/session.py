@@ -85,6 +85,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace_root(spark), "scratch", *parts, uuid.uuid4().hex])
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate tables that the caller got from :func:`fresh_path` in this run."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context at the shared checkpoint folder when it has none yet."""
     sc = spark.sparkContext
