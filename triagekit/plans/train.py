@@ -204,12 +204,12 @@ def train_linear(spark: SparkSession, data_dir: str, calibration: str = "sigmoid
 # ---------------------------------------------------------------- boosted trees
 
 
-def fit_boosted_on(table: DataFrame, max_iter: int = 200, seed: int = 42) -> tuple[GBTClassificationModel, list[str]]:
+def fit_boosted_on(table: DataFrame, max_iter: int = 200, seed: int = 42, max_depth: int = 6) -> tuple[GBTClassificationModel, list[str]]:
     features = feature_columns([x for x in table.columns if x != "split"])
     train = _labelled(table, "train")
     c = train.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).first()
     log.info("negative-to-positive ratio on train: %s", c["n0"] / max(c["n1"], 1))
-    return fit_boosted(train, features, "label", 6, 0.1, max_iter, seed), features
+    return fit_boosted(train, features, "label", max_depth, 0.1, max_iter, seed), features
 
 
 def boosted_scores(model: GBTClassificationModel, features: list[str], df: DataFrame) -> DataFrame:
