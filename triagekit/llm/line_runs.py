@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -102,9 +101,10 @@ def repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
     return rows.mapInArrow(emit, "bucket long, " + schema).groupBy("bucket").applyInArrow(settle, "key long, start int, end int")
 
 
-def _without_lines(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _cut_lines(rows: pa.RecordBatch) -> pa.Array:
+    """Each text without its repeated runs, and how many lines went."""
     out, removed = [], []
-    for text, start, end in zip(texts, starts, ends):
+    for text, start, end in zip(*(rows.column(c).to_pylist() for c in ("text", "starts", "ends"))):
         if text is None or start is None:
             out.append(text)
             removed.append(0)
@@ -116,7 +116,13 @@ def _without_lines(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.D
         gone = np.cumsum(edge[:-1]) > 0
         out.append("\n".join(x for x, drop in zip(lines, gone) if not drop))
         removed.append(int(gone.sum()))
-    return pd.DataFrame({"text": out, "removed": removed})
+    return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
+
+
+def _without_lines(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        rows = pa.RecordBatch.from_arrays(list(columns), ["text", "starts", "ends"])
+        yield pa.concat_arrays([_cut_lines(rows.slice(0, 0)), *map(_cut_lines, slices([rows], "text"))])
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -131,7 +137,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
     runs = repeated_runs(keyed.select(F.col("__key").alias("key"), order.alias("order"), F.col(text).alias("text")), min_words)
     runs = runs.groupBy(F.col("key").alias("__key")).agg(F.collect_list("start").alias("__starts"), F.collect_list("end").alias("__ends"))
-    cut = F.pandas_udf(_without_lines, "text string, removed int")
+    cut = F.arrow_udf(_without_lines, "text string, removed int")
     joined = keyed.join(runs, "__key", "left").withColumn("__new", cut(F.col(text), "__starts", "__ends"))
     kept = [F.col("__new.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
     return joined.select(*kept, F.col("__new.removed").alias("removed_lines"))

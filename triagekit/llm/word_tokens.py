@@ -108,8 +108,6 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "to
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # The process may have served other jobs before; what they left unused isn't needed here.
-        pa.default_memory_pool().release_unused()
         known = word_table(tokenizer)
         for column in batches:
             out = []
