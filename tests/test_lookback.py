@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -154,3 +156,16 @@ def test_lookback_matches_brute_force(spark, rows):
         for r in got
     )
     assert actual == expected
+
+
+def test_only_rows_and_small_aggregates_are_shuffled(spark, small_dir):
+    before = os.listdir(spark.conf.get("triagekit.workspace")), _scratch(spark)
+    plan = model_table(feed_events(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert (os.listdir(spark.conf.get("triagekit.workspace")), _scratch(spark)) == before
+    # Event ids travel with the rows alone, never inside an aggregate.
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "event_id" in line]
+
+
+def _scratch(spark):
+    place = os.path.join(spark.conf.get("triagekit.workspace"), "scratch", "numbered_rows")
+    return os.listdir(place) if os.path.isdir(place) else []
