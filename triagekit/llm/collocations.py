@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from triagekit.llm.components import stored
 from triagekit.llm.hashing import ByteHash, column_bytes, mix, slices, word_bounds
 
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 KEYS_AT_ONCE = 4_000_000
 FILTER_BITS = 1 << 26
 SALTS = 32
