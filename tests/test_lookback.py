@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from triagekit.functions.calendar import step_to_time
+from triagekit.operators.arrivals import arrival_groups, known_lookbacks, with_clocks
 from triagekit.operators.features import model_table
-from triagekit.operators.lookback import add_lookback_features, leakage_audit, with_row_keys
+from triagekit.operators.lookback import ROW_ID, add_lookback_features, leakage_audit, with_row_keys
 from triagekit.sources.tables import feed_events
 
 LOOKBACK = [
@@ -169,3 +170,16 @@ def test_only_rows_and_small_aggregates_are_shuffled(spark, small_dir):
 def _scratch(spark):
     place = os.path.join(spark.conf.get("triagekit.workspace"), "scratch", "numbered_rows")
     return os.listdir(place) if os.path.isdir(place) else []
+
+
+def test_known_lookbacks_make_their_hourly_copies_after_the_shuffle(spark):
+    seconds, side = F.col("id") * 3600, (F.col("id") % 2).cast("string")
+    events = spark.range(5).select(
+        F.col("id").cast("string").alias("event_id"), F.timestamp_seconds(seconds - 7200).cast("timestamp_ntz").alias("event_time"),
+        F.timestamp_seconds(seconds).alias("loaded_at"), F.lit(1.0).alias("amount"), side.alias("entity_orig"), side.alias("entity_dest"), F.col("id").alias(ROW_ID),
+    )
+    found = known_lookbacks(arrival_groups(with_clocks(events), F.lit(True)), ["entity_orig"], "orig")
+    assert sorted(r["orig_cnt_24h"] for r in found.collect()) == [0, 0, 1, 1, 2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    totals = plan.index("Window [")
+    assert "Exchange" not in plan[totals : plan.index("Generate explode(", totals)]
