@@ -80,6 +80,16 @@ def test_collocations_equal_plain_counting(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_counted_by_their_words(spark):
+    texts = spark.createDataFrame([("one two. two three. four five six",)] * 9 + [("one two three",)], "text string").selectExpr("text", "'en' as group")
+    words = collocations._words(pa.RecordBatch.from_pydict({"text": ["one two three four five six"], "group": ["en"]}))
+    known_words = collocations._bit_table(spark.createDataFrame([(int(h),) for h in words.hashes.view("int64")], "key long"))
+    likely = collocations.likely_phrases(texts, known_words, 9, 3).value
+    pairs, triples = (collocations._known(likely, collocations._phrase_keys(words, length)[0]).tolist() for length in (2, 3))
+    assert pairs == [True, True, False, True, True]
+    assert triples == [False, False, False, True]
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, v, "x") for i, v in enumerate(rows)], "vec_id long, embedding array<float>, deviation string")
 

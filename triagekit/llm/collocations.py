@@ -2,9 +2,10 @@
 
 All frequent phrases of up to ``longest`` words are counted exactly.  A phrase is no more
 frequent than any part of it, so words are counted first, then pairs of frequent
-words, and then longer phrases made of frequent pairs.  Between these passes goes a bit
-table of fixed size: it may let an infrequent phrase through, to be counted for nothing, but
-never stops a frequent one.
+words, and then, length by length, phrases whose two shorter parts are frequent.  These passes
+count hashes; only phrases whose hash is frequent are then counted by their words.  Between the
+passes goes a bit table of fixed size: it may let an infrequent phrase through, to be counted for
+nothing, but never stops a frequent one.
 
 The phrase counts are then read as sorted streams.  Sorted by first part and by rest, they meet
 the counts of these parts in merge joins; the same two orders bring each phrase
@@ -14,6 +15,7 @@ together with the phrases that extend it by one word on either side.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -60,9 +62,13 @@ def _words(batch: pa.RecordBatch) -> Words:
     return Words(texts, row, mix(ByteHash(data).of(starts, ends) ^ mix(ByteHash(names).of(at[:-1], at[1:]))[row]), linked)
 
 
-def _pair_keys(words: Words) -> np.ndarray:
-    """A key for each word and the next one; the last has none."""
-    return mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
+def _phrase_keys(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for the phrase of ``length`` words from each word on, and whether it lies within a piece; the last words have none."""
+    keys, whole = words.hashes, np.ones(len(words.hashes), bool)
+    for k in range(1, length):
+        keys = mix(keys[:-1] * np.uint64(3) + words.hashes[k:])
+        whole = whole[:-1] & words.linked[k - 1 : -1]
+    return keys, whole
 
 
 def _places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +112,32 @@ def _exact_counts(words: Words, groups: pa.Array, length: int, starts: np.ndarra
     return pa.RecordBatch.from_arrays(columns, ["group", "phrase", "words", "count"])
 
 
+def likely_phrases(texts: DataFrame, known_words: Broadcast, least: int, longest: int) -> Broadcast:
+    """A bit table of all phrases of two words and more whose hashes occur at least ``least`` times."""
+
+    def frequent_keys(length: int, shorter: Broadcast) -> DataFrame:
+        def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting: list[np.ndarray] = []
+            for batch in slices(batches, "text", SLICE_BYTES):
+                words = _words(batch)
+                fine = _known(shorter.value, _phrase_keys(words, length - 1)[0])
+                keys, whole = _phrase_keys(words, length)
+                waiting.append(keys[fine[:-1] & fine[1:] & whole])
+                if sum(map(len, waiting)) > KEYS_AT_ONCE:
+                    yield _counted(waiting)
+                    waiting = []
+            yield _counted(waiting)
+
+        counts = texts.mapInArrow(count_keys, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+        return stored(counts.where(F.col("count") >= least).select("key"))[0]
+
+    found, known = [], known_words
+    for length in range(2, longest + 1):
+        found.append(frequent_keys(length, known))
+        known = _bit_table(found[-1])
+    return _bit_table(reduce(DataFrame.union, found))
+
+
 _PHRASE_COUNTS = "group string, phrase string, words int, count long"
 
 
@@ -131,30 +163,14 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFr
     singles = counts.where(F.col("count") >= least)
     known_words = _bit_table(singles.select("phrase", "group").mapInArrow(word_keys, "key long"))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for batch in slices(batches, "text", SLICE_BYTES):
-            words = _words(batch)
-            fine = _known(known_words.value, words.hashes)
-            waiting.append(_pair_keys(words)[(fine[:-1] & fine[1:] & words.linked[:-1])])
-            if sum(map(len, waiting)) > KEYS_AT_ONCE:
-                yield _counted(waiting)
-                waiting = []
-        yield _counted(waiting)
-
-    pairs = texts.mapInArrow(count_pairs, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    known_pairs = _bit_table(pairs.where(F.col("count") >= least).select("key"))
+    likely = likely_phrases(texts, known_words, least, longest)
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             words = _words(batch)
-            joined = np.zeros(len(words.linked), bool)
-            joined[:-1] = words.linked[:-1] & _known(known_pairs.value, _pair_keys(words)) if len(joined) else False
-            reach = joined.copy()
             for length in range(2, longest + 1):
-                yield _exact_counts(words, batch.column("group"), length, np.flatnonzero(reach))
-                reach[: len(reach) - length + 1] &= joined[length - 1 :]
-                reach[max(0, len(reach) - length + 1) :] = False
+                keys, whole = _phrase_keys(words, length)
+                yield _exact_counts(words, batch.column("group"), length, np.flatnonzero(whole & _known(likely.value, keys)))
 
     phrases = texts.mapInArrow(count_phrases, _PHRASE_COUNTS).groupBy("group", "phrase", "words").agg(F.sum("count").alias("count"))
     return singles.unionByName(phrases.where(F.col("count") >= least)), totals
